@@ -248,3 +248,58 @@ def metrics_by_fiscal_year(spark, folder):
 def mrr_by_month(spark, folder):
     """Raw subscriptions to revenue per month of billing period end."""
     return graph(spark, folder).metrics.query(["mrr"], ["metric_time__month"])
+
+
+# -- data checks -----------------------------------------------------------------
+def check_unique(spark, folder):
+    """Entry ids that occur in more than one staged row."""
+    from tallyboard.operators.checks import unique
+
+    return unique(graph(spark, folder).model("stg_entries"), "entry_id")
+
+
+def check_not_null(spark, folder):
+    """Boards without a manager, reported by board id."""
+    from tallyboard.operators.checks import not_null
+
+    return not_null(graph(spark, folder).model("stg_boards"), "manager_id", ["board_id"])
+
+
+def check_accepted_values(spark, folder):
+    """Subscription statuses outside the known list."""
+    from tallyboard.operators.checks import accepted_values
+    from tallyboard.plans.checks import SUBSCRIPTION_STATUSES
+
+    return accepted_values(graph(spark, folder).model("stg_subscriptions"), "status", list(SUBSCRIPTION_STATUSES))
+
+
+def check_relationships(spark, folder):
+    """Entries whose board does not exist."""
+    from tallyboard.operators.checks import relationships
+
+    g = graph(spark, folder)
+    return relationships(g.model("stg_entries"), "board_id", g.model("stg_boards"), "board_id", ["entry_id", "board_id"])
+
+
+def check_mrr_never_negative(spark, folder):
+    from tallyboard.plans.checks import mrr_never_negative
+
+    return mrr_never_negative(graph(spark, folder).fct_subscriptions)
+
+
+def check_active_lte_total(spark, folder):
+    from tallyboard.plans.checks import active_lte_total
+
+    g = graph(spark, folder)
+    return active_lte_total(g.mart_manager_health, g.dim_managers)
+
+
+FRESHNESS_AS_OF = "2027-01-01T12:00:00Z"
+
+
+def check_source_freshness(spark, folder, as_of: str = FRESHNESS_AS_OF):
+    from tallyboard.plans.checks import source_freshness
+    from tallyboard.plans.graph import STAGING_MODELS
+
+    g = graph(spark, folder)
+    return source_freshness({name: g.model(name) for name in STAGING_MODELS}, as_of)

@@ -1,0 +1,46 @@
+"""Publishing models as views or tables under schemas named by layer and target."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyboard.sources.store import TableStore
+
+
+def schema_name(layer: str | None, target: str, default_schema: str) -> str:
+    """``layer`` for the prod target, ``<target>_<layer>`` otherwise; the default without a layer."""
+    if not layer:
+        return default_schema
+    return layer if target == "prod" else f"{target}_{layer}"
+
+
+class Warehouse:
+    """Tables as versioned Parquet under ``root`` with a catalog view per table.
+
+    A table is written aside and switched in by the store's commit; the
+    catalog view ``<schema>.<model>`` is then repointed to the new data in one
+    statement. A view is a temporary view named ``<schema>__<model>`` holding
+    the model's plan, so reading it recomputes the model.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.store = TableStore(spark, f"{self.root}/tables")
+
+    def publish(self, df: DataFrame, model: str, schema: str, kind: str) -> DataFrame:
+        if kind == "view":
+            df.createOrReplaceTempView(f"{schema}__{model}")
+            return df
+        if kind != "table":
+            raise ValueError(f"unknown materialization {kind!r}")
+        name = f"{schema}/{model}"
+        self.store.refresh(name, df, allow_empty=True)
+        paths = [f"{self.store.root}/{name}/_data/{s}" for s in self.store.current_segments(name)]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/catalog/{schema}.db'")
+        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{model}` AS {body}")
+        return self.store.read(name)
+
+    def table(self, schema: str, model: str) -> DataFrame | None:
+        return self.store.read(f"{schema}/{model}")
