@@ -228,3 +228,28 @@ def daily_refresh(spark, folder, root: str | None = None, as_of: dt.date = DAILY
     as_of_instant = dt.datetime.combine(as_of, dt.time())
     state.append("source_freshness", source_freshness(staged, as_of_instant).withColumn("run_date", F.lit(as_of)))
     return published["mart_manager_health"]
+
+
+# -- incremental landing ---------------------------------------------------------
+def incremental_usage_events(spark, folder, root: str | None = None):
+    """Land usage events as a stream, each event once; returns the landed table."""
+    from tallyboard.streaming.landing import land_usage_events, raw_stream
+
+    base = _root(spark, "usage_stream", root)
+    source = f"{folder.rstrip('/')}/usage_events*.parquet"
+    store = TableStore(spark, f"{base}/tables")
+    stream = raw_stream(spark, source, read_table(spark, folder, "usage_events").schema)
+    land_usage_events(stream, store, f"{base}/checkpoint").awaitTermination()
+    return store.read("usage_events")
+
+
+def incremental_entries_merge(spark, folder, root: str | None = None):
+    """Merge entries as a stream of changed rows by id; returns the merged table."""
+    from tallyboard.streaming.landing import current_entries, merge_entries, raw_stream
+
+    base = _root(spark, "entries_stream", root)
+    source = f"{folder.rstrip('/')}/entries*.parquet"
+    store = TableStore(spark, f"{base}/tables")
+    stream = raw_stream(spark, source, read_table(spark, folder, "entries").schema)
+    merge_entries(stream, store, f"{base}/checkpoint").awaitTermination()
+    return current_entries(store)

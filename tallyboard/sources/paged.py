@@ -15,6 +15,7 @@ exactly 1,000 rows still ends on an empty page) and none is read twice.
 from __future__ import annotations
 
 import base64
+import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -102,7 +103,15 @@ def extract(
     page_size: int = 1000,
     pages_per_task: int = 8,
 ) -> DataFrame:
-    """Read a whole table from a capped ``source`` in pages of ``page_size`` rows."""
+    """Read a whole table from a capped ``source`` in pages of ``page_size`` rows.
+
+    The reader's code and the source object travel to the Python workers by
+    value, so executors need neither this package nor the source's module
+    installed.
+    """
+    for module in (sys.modules[__name__], sys.modules.get(type(source).__module__)):
+        if module is not None and module.__name__ not in ("builtins", "__main__"):
+            cloudpickle.register_pickle_by_value(module)
     spark.dataSource.register(PagedDataSource)
     payload = base64.b64encode(cloudpickle.dumps(source)).decode("ascii")
     return (

@@ -74,8 +74,8 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
     # -- writes -------------------------------------------------------------
-    def _write_aside(self, name: str, df: DataFrame) -> tuple[str, int]:
-        segment = f"s-{uuid.uuid4().hex}"
+    def _write_aside(self, name: str, df: DataFrame, tag: str = "s") -> tuple[str, int]:
+        segment = f"{tag}-{uuid.uuid4().hex}"
         path = f"{self._table(name)}/_data/{segment}"
         self._own.add(path)
         try:
@@ -105,9 +105,9 @@ class TableStore:
                 self.files.delete(path)
                 self._own.discard(path)
 
-    def refresh(self, name: str, df: DataFrame, allow_empty: bool = False) -> WriteResult:
+    def refresh(self, name: str, df: DataFrame, allow_empty: bool = False, tag: str = "s") -> WriteResult:
         """Replace the table's content with ``df``; skip empty input unless allowed."""
-        segment, rows = self._write_aside(name, df)
+        segment, rows = self._write_aside(name, df, tag)
         if rows == 0 and not allow_empty:
             self._drop_own(name, [segment])
             return WriteResult(name, 0, "skipped", None)
@@ -116,9 +116,15 @@ class TableStore:
         self._drop_own(name, [s for s in previous if s != segment])
         return WriteResult(name, rows, "loaded", seq)
 
-    def append(self, name: str, df: DataFrame) -> WriteResult:
-        """Add the rows of ``df``; an empty batch commits nothing."""
-        segment, rows = self._write_aside(name, df)
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> WriteResult:
+        """Add the rows of ``df``; an empty batch commits nothing.
+
+        With a ``tag`` the append happens at most once: if a committed segment
+        already carries the tag (a replayed micro-batch), nothing is written.
+        """
+        if tag is not None and any(s.startswith(f"{tag}-") for s in (self.current_segments(name) or [])):
+            return WriteResult(name, 0, "skipped", None)
+        segment, rows = self._write_aside(name, df, tag or "s")
         if rows == 0:
             self._drop_own(name, [segment])
             return WriteResult(name, 0, "skipped", None)
