@@ -178,3 +178,44 @@ def test_entries_merge_keeps_latest(spark):
     merge_entries(raw_stream(spark, f"{feed}/*", sch), store, f"{base}/ck", compact_every=1).awaitTermination()
     got = {r.entry_id: r.status for r in current_entries(store).collect()}
     assert got == {"e1": "published", "e2": "draft"}
+
+
+def test_landing_stops_at_first_failure(spark, sf0001):
+    from tallyboard.sources.ingest import ingest
+
+    base = fresh("ingest_fail")
+    raw, audit = TableStore(spark, f"{base}/raw"), TableStore(spark, f"{base}/audit")
+    readers = {n: (lambda n=n: read_table(spark, sf0001, n)) for n in ("users", "boards", "memberships")}
+    ingest(spark, readers, raw, order=("users", "boards", "memberships"), audit=audit)
+    before = {n: raw.read(n).count() for n in ("users", "boards", "memberships")}
+
+    def broken():
+        df = read_table(spark, sf0001, "boards")
+        return df.withColumn("name", F.raise_error(F.lit("made-up failure for the test")))
+
+    readers["users"] = lambda: read_table(spark, sf0001, "users").limit(3)
+    readers["boards"] = broken
+    with pytest.raises(Exception):
+        ingest(spark, readers, raw, order=("users", "boards", "memberships"), audit=audit)
+    assert raw.read("users").count() == 3
+    assert raw.read("boards").count() == before["boards"]
+    assert raw.read("memberships").count() == before["memberships"]
+    audit_rows = audit.read("load_audit").collect()
+    assert len(audit_rows) == 5
+    last_run = max(r.loaded_at for r in audit_rows)
+    assert sorted((r.table_name, r.status) for r in audit_rows if r.loaded_at == last_run) == [
+        ("boards", "failed"),
+        ("users", "loaded"),
+    ]
+
+
+def test_daily_refresh_rerun_is_stable(spark, sf0001):
+    root = fresh("daily")
+    first = rows(jobs.daily_refresh(spark, sf0001, root=root))
+    second = rows(jobs.daily_refresh(spark, sf0001, root=root))
+    assert first == second
+    from tallyboard.plans import queries
+
+    assert first == rows(queries.mart_manager_health(spark, sf0001))
+    history = TableStore(spark, f"{root}/state").read("users_history")
+    assert history.where("valid_to IS NOT NULL").count() == 0
