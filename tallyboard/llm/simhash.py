@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,20 +64,48 @@ def _segment(fp: Column, start: int, width: int) -> Column:
     return low.bitwiseOR(F.shiftleft(fp, 64 - start)).bitwiseAND(mask)
 
 
-def linked(fps: DataFrame, distance: int = 2, segments: int = 16, dense: int = 64) -> DataFrame:
+def _spanning_links(turn: int, fps: np.ndarray, distance: int, segments: int) -> Iterator[tuple[int, int]]:
+    """Links that join all of ``fps`` up to ``distance`` bits apart, one less than there are in each group.
+
+    The chain that starts at segment ``turn`` is followed first: its first k
+    segments may differ in k * distance / segments bits. Only what passes is
+    compared over all bits.
+    """
+    width = 64 // segments
+    start = np.uint64(turn * width)
+    turned = fps.view(np.uint64)
+    turned = turned >> start | turned << np.uint64(64 - turn * width) if turn else turned
+    prefixes = [(np.uint64((1 << k * width) - 1), k * distance // segments) for k in range(segments // distance, segments)]
+    open_ = np.arange(len(fps))
+    while len(open_):
+        reached, open_ = [open_[0]], open_[1:]
+        while reached and len(open_):
+            node = reached.pop()
+            differing = turned[open_] ^ turned[node]
+            near = np.ones(len(open_), bool)
+            for prefix, budget in prefixes:
+                near &= np.bitwise_count(differing & prefix) <= budget
+            near[near] = np.bitwise_count(differing[near]) <= distance
+            yield from ((int(fps[other]), int(fps[node])) for other in open_[near])
+            reached += open_[near].tolist()
+            open_ = open_[~near]
+
+
+def linked(fps: DataFrame, distance: int = 2, segments: int = 16, dense: int = 4096) -> DataFrame:
     """Links (a, b) that join all different fingerprints at most ``distance`` bits apart.
 
     The 64 bits are a ring of ``segments``. If two fingerprints differ in at most
     ``distance`` bits, some segment starts a chain in which the first k segments
     together differ in at most k * distance / segments bits, for every k. While
-    that budget is below one bit the segments are equal, so they are the join
-    key; the longer prefixes are checked before the distance over all bits.
+    that budget is below one bit the segments are equal, so they are the key
+    that brings candidates together; the rest of the chain prunes them.
 
-    A key shared by more than ``dense`` fingerprints does not pair them up: these
-    go through the values one bit away from each. Two fingerprints up to 2 bits
+    Within a key only links that join something new are given, not all pairs. A
+    key shared by more than ``dense`` fingerprints does not go to one task: these
+    meet at the values one bit away from each. Two fingerprints up to 2 bits
     apart have such a value in common and all that share one are at most 2 bits
-    apart, so each is linked to the smallest of them, which takes 65 rows for
-    each fingerprint however many there are. That holds for a distance of 2.
+    apart, so each is linked to the smallest of them. That holds for a distance
+    of 2.
     """
     if 64 % segments or distance != 2:
         raise ValueError("segments must divide 64; only a distance of 2 is supported")
@@ -86,16 +116,24 @@ def linked(fps: DataFrame, distance: int = 2, segments: int = 16, dense: int = 6
     sizes = keyed.groupBy("turn", "key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(keyed.join(sizes, ["turn", "key"]), "keys")
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in chain(batches, [None]):
+            part = pa.Table.from_batches([batch]) if batch is not None else held and held.slice(0, 0)
+            if part is None:
+                return
+            both = pa.concat_tables([held, part]) if held is not None else part
+            turn, key, fp = (both.column(c).to_numpy() for c in ("turn", "key", "fp"))
+            starts = np.flatnonzero(np.concatenate(([True], (turn[1:] != turn[:-1]) | (key[1:] != key[:-1])))) if len(fp) else np.zeros(0, int)
+            # The last key may go on in the next batch.
+            ends = [*starts[1:].tolist(), len(fp)] if batch is None else starts[1:].tolist()
+            links = [x for a, z in zip(starts.tolist(), ends) for x in _spanning_links(int(turn[a]), fp[a:z], distance, segments)]
+            held = both.slice(starts[-1]) if len(starts) else both
+            columns = list(zip(*links)) or [[], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
     sparse = shared.where(F.col("n") <= dense).select("turn", "key", "fp")
-    left, right = sparse.withColumnRenamed("fp", "a"), sparse.withColumnRenamed("fp", "b")
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    within = F.bit_count(differing) <= distance
-    turned = F.call_function("shiftrightunsigned", differing, F.col("turn") * width).bitwiseOR(
-        F.call_function("shiftleft", differing, 64 - F.col("turn") * width)
-    )
-    for k in range(segments - 1, equal, -1):
-        within = (F.bit_count(turned.bitwiseAND(F.lit((1 << k * width) - 1))) <= k * distance // segments) & within
-    pairs = left.join(right, ["turn", "key"]).where((F.col("a") > F.col("b")) & within).select("a", "b")
+    pairs = sparse.repartition("turn", "key").sortWithinPartitions("turn", "key").mapInArrow(compare, "a long, b long")
 
     crowded = shared.where(F.col("n") > dense).select("fp").distinct()
     near = F.concat(F.array("fp"), F.array(*[F.col("fp").bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), i)) for i in range(64)]))
