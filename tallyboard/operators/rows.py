@@ -34,6 +34,16 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Term], columns: li
     return df.groupBy(*key).agg(ranked).select(*key, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
+def _plain_keys(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add text keys that are never NULL and stand for the same groups as ``columns``.
+
+    Joined to an aggregate on such plain keys, Spark can tell that no row
+    multiplies, and drops the whole branch when its result is not used.
+    """
+    keys = {f"_key{i}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for i, c in enumerate(columns)}
+    return df.withColumns(keys), list(keys)
+
+
 def first_event_flag(
     df: DataFrame,
     group: str,
@@ -47,23 +57,10 @@ def first_event_flag(
     ``id_column`` must be unique in ``df``; it is the last tie-break. NULL
     group values form one group. Every other row gets false.
     """
-    firsts = (
-        df.where(eligible)
-        .groupBy(group)
-        .agg(F.min_by(F.col(id_column), sort_key(order, _dtypes(df))).alias("_first_id"))
-        .select(F.col("_first_id"))
-        .where(F.col("_first_id").isNotNull())
-    )
-    joined = df.join(firsts, df[id_column] == firsts["_first_id"], "left")
-    return joined.withColumn(flag, F.col("_first_id").isNotNull()).drop("_first_id")
-
-
-def _null_safe_on(left: str, right: str, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
+    keyed, keys = _plain_keys(df, [group])
+    firsts = keyed.where(eligible).groupBy(*keys).agg(F.min_by(F.col(id_column), sort_key(order, _dtypes(df))).alias("_first_id"))
+    is_first = F.coalesce(eligible & (F.col(id_column) == F.col("_first_id")), F.lit(False))
+    return keyed.join(firsts, keys, "left").withColumn(flag, is_first).drop("_first_id", *keys)
 
 
 def previous_row(
@@ -97,11 +94,11 @@ def previous_row(
     seg_prev = seg_last.withColumn("_prev_seg", F.lag("_last").over(by_segment)).select(
         F.col(key), F.col("_seg"), F.col("_prev_seg")
     )
-    joined = d.alias("_d").join(seg_prev.alias("_s"), _null_safe_on("_d", "_s", [key, "_seg"]), "left")
-    prev = F.coalesce(F.col("_d._prev_in"), F.col("_s._prev_seg"))
-    out = joined.select(
-        "_d.*",
+    d, keys = _plain_keys(d, [key, "_seg"])
+    last, _ = _plain_keys(seg_prev, [key, "_seg"])
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
+    return d.join(last.groupBy(*keys).agg(F.first("_prev_seg").alias("_prev_seg")), keys, "left").select(
+        *df.columns,
         *[prev[c].alias(prefix + c) for c in carry],
         prev.isNotNull().alias(f"has_{prefix}row"),
     )
-    return out.drop("_seg", "_prev_in")

@@ -19,7 +19,7 @@ from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, ModelGraph
 from tallyboard.plans.staging import SOURCE_OF, stage, staged_columns
 from tallyboard.session import configure, run_folder
 from tallyboard.sources.catalog import Warehouse, schema_name
-from tallyboard.sources.ingest import ingest, landed_counts, reconcile
+from tallyboard.sources.ingest import AUDIT_SCHEMA, ingest, landed_counts, reconcile
 from tallyboard.sources.raw import SOURCE_TABLES, read_table, to_raw
 from tallyboard.sources.store import TableStore
 
@@ -48,11 +48,16 @@ def atomic_refresh(spark, folder, root: str | None = None):
 
 
 def append_rows(spark, folder, root: str | None = None):
-    """Append the users of the later extract that are new; returns the target."""
+    """Append the users of the later extract that are new; returns the target.
+
+    The number of rows added goes to the audit table.
+    """
     store = TableStore(spark, _root(spark, "append_rows", root))
     store.refresh("users", read_table(spark, folder, "users"))
     batch = new_rows(store.read("users"), read_table(spark, folder, "users_next"), "id").drop("_k")
-    store.append("users", batch)
+    added = store.append("users", batch)
+    record = [("users", added.rows, added.status, dt.datetime.now(dt.timezone.utc))]
+    store.append("load_audit", spark.createDataFrame(record, AUDIT_SCHEMA))
     return store.read("users")
 
 
@@ -208,6 +213,13 @@ def check_suite(spark, folder, root: str | None = None):
     return run_suite(_Published(graph, published))
 
 
+def replace_date(store: TableStore, name: str, rows: DataFrame, run_date: dt.date) -> None:
+    """Put the rows of one run date in the place of those an earlier run of that date left."""
+    dated = rows.withColumn("run_date", F.lit(run_date))
+    kept = store.read(name)
+    store.refresh(name, dated if kept is None else kept.where(F.col("run_date") != F.lit(run_date)).unionByName(dated), allow_empty=True)
+
+
 def daily_refresh(spark, folder, root: str | None = None, as_of: dt.date = DAILY_AS_OF, target: str = "prod"):
     """The daily job: land, build, publish, update user history, check, report freshness.
 
@@ -219,14 +231,18 @@ def daily_refresh(spark, folder, root: str | None = None, as_of: dt.date = DAILY
     raw = TableStore(spark, f"{base}/raw")
     ingest(spark, _readers(spark, folder), raw, audit=TableStore(spark, f"{base}/audit"))
     landed = {n: raw.read(n) for n in SOURCE_TABLES}
-    landed = {n: df for n, df in landed.items() if df is not None}
+    # A source that never had a row is built from its columns alone.
+    landed = {
+        n: to_raw(read_table(spark, folder, n)).limit(0).withColumn("_loaded_at", F.lit("")) if df is None else df
+        for n, df in landed.items()
+    }
     graph, published = build(spark, landed, Warehouse(spark, f"{base}/warehouse"), target, as_of=as_of)
     state = TableStore(spark, f"{base}/state")
     update_history(state, stage(landed["users"], "stg_users", with_load_stamp=False))
-    state.append("check_results", run_suite(_Published(graph, published)).withColumn("run_date", F.lit(as_of)))
+    replace_date(state, "check_results", run_suite(_Published(graph, published)), as_of)
     staged = {m: graph.model(m) for m in SOURCE_OF}
-    as_of_instant = dt.datetime.combine(as_of, dt.time())
-    state.append("source_freshness", source_freshness(staged, as_of_instant).withColumn("run_date", F.lit(as_of)))
+    as_of_instant = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    replace_date(state, "source_freshness", source_freshness(staged, as_of_instant), as_of)
     return published["mart_manager_health"]
 
 

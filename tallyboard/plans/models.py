@@ -59,9 +59,9 @@ def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
     ``is_self_entry``: employee and manager are both known and equal.
     ``is_first_entry``: the employee's first published entry by entry date,
     creation time (NULLs last) and entry id, across boards, self-entries included.
-    Exact repeated entry rows count once.
+    Rows that repeat an entry id are copies and count once.
     """
-    e = entries.select(*ENTRY_COLUMNS).distinct()
+    e = entries.select(*ENTRY_COLUMNS).dropDuplicates(["entry_id"])
     managers = boards.select("board_id", "manager_id").where(F.col("board_id").isNotNull()).dropDuplicates(["board_id"])
     enriched = e.join(managers, "board_id", "left").withColumn(
         "is_self_entry",
@@ -92,7 +92,7 @@ def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def _priced(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
-    return subscriptions.join(F.broadcast(prices), "plan", "left").withColumn("mrr_amount", mrr_amount())
+    return subscriptions.join(F.broadcast(prices.dropDuplicates(["plan"])), "plan", "left").withColumn("mrr_amount", mrr_amount())
 
 
 def int_subscriptions_current(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:

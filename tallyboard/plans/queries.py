@@ -250,6 +250,52 @@ def mrr_by_month(spark, folder):
     return graph(spark, folder).metrics.query(["mrr"], ["metric_time__month"])
 
 
+# -- engagement ------------------------------------------------------------------
+def feature_usage_by_plan(spark, folder):
+    """Distinct events and users per product feature and the plan its users are on now.
+
+    Users without a subscription count as free. Events are reduced to one row
+    per feature and user before they meet the plans.
+    """
+    g = graph(spark, folder)
+    events = g.model("stg_usage_events").select("usage_event_id", "feature", "user_id").distinct()
+    per_user = events.groupBy("feature", "user_id").agg(F.count("usage_event_id").alias("events"))
+    plans = g.model("int_subscriptions_current").select("user_id", "current_plan")
+    return (
+        per_user.join(plans, "user_id", "left")
+        .groupBy("feature", F.coalesce("current_plan", F.lit("free")).alias("current_plan"))
+        .agg(F.sum("events").alias("events"), F.count("user_id").alias("users"))
+    )
+
+
+REACTIONS = ("thumbs_up", "heart", "tada", "eyes")
+
+
+def announcement_engagement(spark, folder):
+    """Reactions by type to each announcement, and to all of a board's on a row without announcement_id.
+
+    Reactions are first counted per announcement and user, so a much-read
+    announcement reaches the joins as one row per user.
+    """
+    g = graph(spark, folder)
+    announcements = g.model("stg_announcements").select("board_id", "announcement_id")
+    reaction = F.col("reaction")
+    known = [F.count(F.when(reaction == r, 1)).alias(r) for r in REACTIONS]
+    counts = (
+        g.model("stg_announcement_reactions").groupBy("announcement_id", "user_id").agg(F.count("*").alias("reactions"), *known)
+    )
+    joined = announcements.join(counts, "announcement_id", "left")
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("reactions", *REACTIONS)]
+    each = joined.groupBy("board_id", "announcement_id").agg(F.lit(1).cast("bigint").alias("announcements"), *totals, F.count("user_id").alias("reactors"))
+    readers = joined.groupBy("board_id", "user_id").agg(*totals)
+    posts = announcements.groupBy("board_id").agg(F.count("*").alias("announcements"))
+    boards = readers.groupBy("board_id").agg(*totals, F.count("user_id").alias("reactors")).join(posts, "board_id")
+    other = F.col("reactions") - sum((F.col(r) for r in REACTIONS), F.lit(0))
+    return each.unionByName(boards.withColumn("announcement_id", F.lit(None).cast("string"))).select(
+        "board_id", "announcement_id", "announcements", "reactions", *REACTIONS, other.alias("other_reactions"), "reactors"
+    )
+
+
 # -- data checks -----------------------------------------------------------------
 def check_unique(spark, folder):
     """Entry ids that occur in more than one staged row."""

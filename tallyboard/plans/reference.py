@@ -69,6 +69,8 @@ DEPENDS: dict[str, list[str]] = {
     "metrics_gap_fill": _ENTRIES + ["time_spine"],
     "metrics_by_fiscal_year": _ENTRIES,
     "mrr_by_month": _SUBS,
+    "feature_usage_by_plan": ["stg_usage_events", "int_subscriptions_current"],
+    "announcement_engagement": ["stg_announcements", "stg_announcement_reactions"],
     "check_unique": ["stg_entries"],
     "check_not_null": ["stg_boards"],
     "check_accepted_values": ["stg_subscriptions"],

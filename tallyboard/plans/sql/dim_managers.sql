@@ -1,24 +1,12 @@
-WITH teams AS (
-    SELECT manager_id, SUM(team_size) AS team_size
-    FROM int_board_team_size
-    GROUP BY manager_id
-),
-activity AS (
-    SELECT manager_id, COUNT(*) AS entry_count, MAX(entry_date) AS last_entry_at,
-        BOOL_OR(status = 'published') AS activated
-    FROM int_entries_enriched
-    WHERE NOT is_self_entry
-    GROUP BY manager_id
-)
 SELECT u.user_id AS manager_id, u.email, CAST(u.created_at AS DATE) AS signup_date,
-    COALESCE(c.current_plan, 'free') AS current_plan,
-    COALESCE(c.is_paying, FALSE) AS is_paying,
-    CAST(COALESCE(t.team_size, 0) AS BIGINT) AS team_size,
-    COALESCE(a.activated, FALSE) AS is_activated,
-    a.last_entry_at,
-    CAST(COALESCE(a.entry_count, 0) AS BIGINT) AS entry_count
+    COALESCE((SELECT s.current_plan FROM int_subscriptions_current AS s WHERE s.user_id = u.user_id), 'free') AS current_plan,
+    EXISTS (SELECT 1 FROM int_subscriptions_current AS s WHERE s.user_id = u.user_id AND s.is_paying) AS is_paying,
+    (SELECT CAST(COALESCE(SUM(b.team_size), 0) AS BIGINT) FROM int_board_team_size AS b WHERE b.manager_id = u.user_id) AS team_size,
+    EXISTS (
+        SELECT 1 FROM int_entries_enriched AS e
+        WHERE e.manager_id = u.user_id AND NOT e.is_self_entry AND e.status = 'published'
+    ) AS is_activated,
+    (SELECT MAX(e.entry_date) FROM int_entries_enriched AS e WHERE e.manager_id = u.user_id AND NOT e.is_self_entry) AS last_entry_at,
+    (SELECT COUNT(*) FROM int_entries_enriched AS e WHERE e.manager_id = u.user_id AND NOT e.is_self_entry) AS entry_count
 FROM stg_users AS u
-LEFT JOIN teams AS t ON t.manager_id = u.user_id
-LEFT JOIN activity AS a ON a.manager_id = u.user_id
-LEFT JOIN int_subscriptions_current AS c ON c.user_id = u.user_id
 WHERE u.role = 'manager'

@@ -1,24 +1,12 @@
-WITH e AS (
-    SELECT DISTINCT entry_id, board_id, employee_id, created_by_user_id, category, status,
-        visibility, entry_date, created_at
-    FROM stg_entries
-),
-j AS (
-    SELECT e.*, b.manager_id, COALESCE(e.employee_id = b.manager_id, FALSE) AS is_self_entry
-    FROM e
-    LEFT JOIN stg_boards AS b ON b.board_id = e.board_id
-),
-firsts AS (
-    SELECT entry_id,
-        row_number() OVER (
-            PARTITION BY employee_id
-            ORDER BY entry_date ASC NULLS LAST, created_at ASC NULLS LAST, entry_id ASC
-        ) AS rn
-    FROM j
-    WHERE status = 'published'
-)
-SELECT j.entry_id, j.board_id, j.employee_id, j.created_by_user_id, j.manager_id, j.category,
-    j.status, j.visibility, j.entry_date, j.created_at, j.is_self_entry,
-    COALESCE(f.rn = 1, FALSE) AS is_first_entry
-FROM j
-LEFT JOIN firsts AS f ON f.entry_id = j.entry_id
+SELECT DISTINCT e.entry_id, e.board_id, e.employee_id, e.created_by_user_id,
+    (SELECT b.manager_id FROM stg_boards AS b WHERE b.board_id = e.board_id) AS manager_id,
+    e.category, e.status, e.visibility, e.entry_date, e.created_at,
+    EXISTS (
+        SELECT 1 FROM stg_boards AS b WHERE b.board_id = e.board_id AND b.manager_id = e.employee_id
+    ) AS is_self_entry,
+    e.status = 'published' AND e.entry_id = (
+        SELECT first(p.entry_id ORDER BY p.entry_date NULLS LAST, p.created_at NULLS LAST, p.entry_id)
+        FROM stg_entries AS p
+        WHERE p.status = 'published' AND p.employee_id IS NOT DISTINCT FROM e.employee_id
+    ) AS is_first_entry
+FROM stg_entries AS e

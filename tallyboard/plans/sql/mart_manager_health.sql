@@ -1,17 +1,11 @@
-WITH recent AS (
-    SELECT manager_id, COUNT(*) AS n
-    FROM int_entries_enriched
-    WHERE NOT is_self_entry AND entry_date >= DATE '2027-01-01' - 30
-    GROUP BY manager_id
-),
-gaps AS (
-    SELECT d.*, CAST(date_diff('day', d.last_entry_at, DATE '2027-01-01') AS INTEGER) AS gap
-    FROM dim_managers AS d
-)
-SELECT g.manager_id, g.last_entry_at, CAST(COALESCE(r.n, 0) AS BIGINT) AS entries_30d, g.team_size,
-    g.current_plan, g.gap AS days_since_last_entry,
-    CASE WHEN g.gap IS NULL OR g.gap > 30 THEN 'churning'
-         WHEN g.gap > 14 THEN 'at_risk'
-         ELSE 'healthy' END AS health_status
-FROM gaps AS g
-LEFT JOIN recent AS r ON r.manager_id = g.manager_id
+SELECT m.manager_id, m.last_entry_at,
+    (
+        SELECT COUNT(*) FROM int_entries_enriched AS e
+        WHERE e.manager_id = m.manager_id AND NOT e.is_self_entry AND e.entry_date BETWEEN DATE '2026-12-02' AND DATE '9999-12-31'
+    ) AS entries_30d,
+    m.team_size, m.current_plan,
+    CAST(DATE '2027-01-01' - m.last_entry_at AS INTEGER) AS days_since_last_entry,
+    CASE WHEN m.last_entry_at >= DATE '2026-12-18' THEN 'healthy'
+         WHEN m.last_entry_at >= DATE '2026-12-02' THEN 'at_risk'
+         ELSE 'churning' END AS health_status
+FROM dim_managers AS m

@@ -35,11 +35,14 @@ class Warehouse:
         if kind != "table":
             raise ValueError(f"unknown materialization {kind!r}")
         name = f"{schema}/{model}"
-        self.store.refresh(name, df, allow_empty=True)
-        paths = [f"{self.store.root}/{name}/_data/{s}" for s in self.store.current_segments(name)]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{self.root}/catalog/{schema}.db'")
-        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{model}` AS {body}")
+
+        def repoint() -> None:
+            paths = [f"{self.store.root}/{name}/_data/{s}" for s in self.store.current_segments(name)]
+            body = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{model}` AS {body}")
+
+        self.store.refresh(name, df, allow_empty=True, switched=repoint)
         return self.store.read(name)
 
     def table(self, schema: str, model: str) -> DataFrame | None:

@@ -56,7 +56,7 @@ def ingest(
             results.append(Landed(name, written.rows, written.status))
     finally:
         if audit is not None and results:
-            rows = [(r.table_name, r.row_count, r.status, started.replace(tzinfo=None)) for r in results]
+            rows = [(r.table_name, r.row_count, r.status, started) for r in results]
             audit.append("load_audit", spark.createDataFrame(rows, AUDIT_SCHEMA))
     return results
 

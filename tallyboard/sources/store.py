@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,14 +106,22 @@ class TableStore:
                 self.files.delete(path)
                 self._own.discard(path)
 
-    def refresh(self, name: str, df: DataFrame, allow_empty: bool = False, tag: str = "s") -> WriteResult:
-        """Replace the table's content with ``df``; skip empty input unless allowed."""
+    def refresh(
+        self, name: str, df: DataFrame, allow_empty: bool = False, tag: str = "s", switched: Callable[[], None] | None = None
+    ) -> WriteResult:
+        """Replace the table's content with ``df``; skip empty input unless allowed.
+
+        ``switched`` runs between the commit and the removal of the previous
+        data, to repoint whoever reads that by path.
+        """
         segment, rows = self._write_aside(name, df, tag)
         if rows == 0 and not allow_empty:
             self._drop_own(name, [segment])
             return WriteResult(name, 0, "skipped", None)
         previous = self.current_segments(name) or []
         seq = self._commit(name, [segment])
+        if switched:
+            switched()
         self._drop_own(name, [s for s in previous if s != segment])
         return WriteResult(name, rows, "loaded", seq)
 
@@ -120,9 +129,11 @@ class TableStore:
         """Add the rows of ``df``; an empty batch commits nothing.
 
         With a ``tag`` the append happens at most once: if a committed segment
-        already carries the tag (a replayed micro-batch), nothing is written.
+        already carries the tag (a replayed micro-batch), nothing is written. The
+        rows are still evaluated, which a stream needs to commit its state.
         """
         if tag is not None and any(s.startswith(f"{tag}-") for s in (self.current_segments(name) or [])):
+            df.write.format("noop").mode("overwrite").save()
             return WriteResult(name, 0, "skipped", None)
         segment, rows = self._write_aside(name, df, tag or "s")
         if rows == 0:

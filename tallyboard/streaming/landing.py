@@ -4,8 +4,9 @@ Both jobs read a stream of raw rows, stage them, and commit each micro-batch
 to a :class:`~tallyboard.sources.store.TableStore` table tagged with the batch
 id. Structured Streaming records source offsets (and any operator state) in
 the checkpoint only after the sink returns, so a stopped job replays at most
-the last batch, and the tag makes that replay a no-op: nothing is lost and
-nothing lands twice.
+the last batch. The tag names the stream and the batch, so the replay writes
+nothing twice, and another stream into the same table never takes a batch for
+one of its own.
 
 * Usage events are deduplicated by id in the streaming state store without a
   watermark, so an event is kept however late it arrives, and a repeated
@@ -19,6 +20,8 @@ nothing lands twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,11 +29,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.operators.ordering import asc, desc
 from tallyboard.operators.rows import latest_per_key
 from tallyboard.plans.staging import stage, staged_columns
+from tallyboard.sources.files import Files
 from tallyboard.sources.store import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one batch of one stream, by the id Spark keeps in the stream's checkpoint."""
+    stream = json.loads(Files(spark).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+    return f"{stream}-batch{batch_id:012d}"
+
+
 def land_usage_events(
     raw_stream: DataFrame,
     store: TableStore,
@@ -45,7 +55,7 @@ def land_usage_events(
     unique_events = staged.where(F.col("usage_event_id").isNotNull()).dropDuplicates(["usage_event_id"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, batch, tag=f"batch{batch_id:012d}")
+        store.append(name, batch, tag=_batch_tag(spark, checkpoint, batch_id))
 
     writer = unique_events.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -78,7 +88,7 @@ def merge_entries(
     staged = stage(raw_stream, "stg_entries", with_load_stamp=False)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, _latest_entries(batch).select(*ENTRY_COLUMNS), tag=f"batch{batch_id:012d}")
+        store.append(name, _latest_entries(batch).select(*ENTRY_COLUMNS), tag=_batch_tag(raw_stream.sparkSession, checkpoint, batch_id))
         segments = store.current_segments(name) or []
         if len(segments) > compact_every:
             store.refresh(name, current_entries(store, name), allow_empty=True, tag=f"compact{batch_id:012d}")
@@ -88,6 +98,6 @@ def merge_entries(
     return writer.start()
 
 
-def raw_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or a glob) in arrival order, ``files_per_batch`` at a time."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

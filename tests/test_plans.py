@@ -32,3 +32,14 @@ def test_entry_scans_skip_long_text(spark, sf001):
     assert scans
     for line in scans:
         assert "description" not in line and "managerNote" not in line and "title" not in line
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_unused_branches_are_dropped(spark, sf001):
+    entries = _plan(queries.metric_team_entries(spark, sf001))
+    assert entries.count("Relation [") == 2 and "_first_id" not in entries
+    revenue = _plan(queries.mrr_by_month(spark, sf001))
+    assert revenue.count("Relation [") == 1 and "Window" not in revenue

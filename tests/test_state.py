@@ -219,3 +219,41 @@ def test_daily_refresh_rerun_is_stable(spark, sf0001):
     assert first == rows(queries.mart_manager_health(spark, sf0001))
     history = TableStore(spark, f"{root}/state").read("users_history")
     assert history.where("valid_to IS NOT NULL").count() == 0
+
+
+def test_second_stream_into_a_table_loses_nothing(spark, sf0001):
+    from tallyboard.streaming.landing import land_usage_events, raw_stream
+
+    src = spark.read.parquet(f"{sf0001}/usage_events.parquet").dropDuplicates(["id"])
+    base = fresh("two-streams")
+    store = TableStore(spark, f"{base}/tables")
+    for part in (0, 1):
+        src.where(F.pmod(F.hash("id"), F.lit(2)) == part).write.parquet(f"{base}/feed{part}/day")
+        stream = raw_stream(spark, f"{base}/feed{part}/*", src.schema)
+        land_usage_events(stream, store, f"{base}/ck{part}").awaitTermination()
+    assert store.read("usage_events").count() == src.count()
+
+
+def test_stream_stopped_after_table_commit_goes_on(spark, sf0001):
+    from tallyboard.sources.files import Files
+    from tallyboard.streaming.landing import land_usage_events, raw_stream
+
+    src = spark.read.parquet(f"{sf0001}/usage_events.parquet").dropDuplicates(["id"])
+    base = fresh("stopped-stream")
+    store = TableStore(spark, f"{base}/tables")
+    src.write.parquet(f"{base}/feed/day")
+    land_usage_events(raw_stream(spark, f"{base}/feed/*", src.schema), store, f"{base}/ck").awaitTermination()
+    # As if the job had stopped before it noted the batch as done.
+    for name in ("0", ".0.crc"):
+        Files(spark).delete(f"{base}/ck/commits/{name}")
+    land_usage_events(raw_stream(spark, f"{base}/feed/*", src.schema), store, f"{base}/ck").awaitTermination()
+    assert store.read("usage_events").count() == src.count()
+
+
+def test_daily_refresh_replaces_its_own_results(spark, sf0001):
+    root = fresh("daily-twice")
+    for _ in range(2):
+        jobs.daily_refresh(spark, sf0001, root=root)
+    state = TableStore(spark, f"{root}/state")
+    assert state.read("check_results").count() == 95
+    assert state.read("source_freshness").count() == 9
