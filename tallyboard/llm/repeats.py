@@ -193,7 +193,7 @@ def _anchors(documents: DataFrame, length: int, gram: int) -> DataFrame:
     return documents.mapInArrow(scan, f"{_key_schema(documents)}, {columns}")
 
 
-def repeated_starts(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = 1000) -> DataFrame:
+def repeated_starts(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = 20_000) -> DataFrame:
     """first and last start of the runs of strings that start elsewhere too, by doc_id and crc.
 
     Contexts with equal bytes are counted, not compared. Different contexts of
@@ -278,7 +278,7 @@ def repeated_starts(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     return whole.union(sorted_out).union(counted)
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = 1000) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, crowd: int = 20_000) -> DataFrame:
     """What is left of every text when all bytes of strings that start elsewhere too are removed.
 
     Every string of ``length`` UTF-8 bytes within a text counts, judged on the

@@ -150,7 +150,7 @@ def test_fingerprint_counts_bits(spark):
     assert fingerprints(row).first().fp == row.selectExpr("xxhash64(text)").first()[0]
 
 
-@pytest.mark.parametrize("dense", [2, 64])
+@pytest.mark.parametrize("dense", [2, 4096])
 def test_links_join_all_close_fingerprints(spark, dense):
     rng = random.Random(9)
     values = {rng.getrandbits(64) for _ in range(60)}
@@ -196,7 +196,7 @@ def test_near_duplicate_groups(spark, texts):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(set(component))
 
 
-@pytest.mark.parametrize("crowd", [1000, 3])
+@pytest.mark.parametrize("crowd", [20_000, 3])
 def test_repeats_removed(spark, texts, crowd):
     length = 60
     raw = [(t or "").encode() for t in texts]
