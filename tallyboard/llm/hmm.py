@@ -164,7 +164,7 @@ def score_documents(
     states: int = 8,
     own: int = 4000,
     shared: int = 2000,
-    head: int = 60_000,
+    head: int = 500_000,
     passes: int = 3,
     sample: int = 2000,
     seed: int = 5,
@@ -175,9 +175,9 @@ def score_documents(
     come from its true rows. Returns doc_id, training, n_tokens (words and one
     end), n_known (those seen in training), train_tokens, base_score and score.
 
-    Words are counted over all training texts. The ``head`` most frequent go to
-    every task; the others, each rarer than one word in ``head``, are joined to
-    their counts. Both scores give an unseen word half a count. NULL is an empty
+    Words are counted over all training texts. Those that make up at least one in
+    ``head`` words, so at most ``head`` of them, go to every task; the others are
+    joined to their counts. Both scores give an unseen word half a count. NULL is an empty
     text; repeated rows are scored each; without training rows all words are unseen.
     """
     rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -185,7 +185,8 @@ def score_documents(
     texts = rows.where("training").count()
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)
-    frequent = [(bytes(r["word"]), r["c"]) for r in counts.orderBy(F.desc("c"), "word").limit(head).collect()]
+    often = counts.where(F.col("c") * head >= total).collect()
+    frequent = sorted(((bytes(r["word"]), r["c"]) for r in often), key=lambda w: (-w[1], w[0]))
 
     # A shared class holds the words of one group of endings, less those with a class of their own.
     ending = F.crc32(F.expr("substring(word, greatest(length(word) - 2, 1), 3)")) % shared
