@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ _ID = re.compile(rb"\r\nWARC-Record-ID: *<([^>]*)>", re.I)
 def write_archive(pages: DataFrame, path: str) -> None:
     """Write page_id, url and html as one resource record each, a file for every partition.
 
-    Records keep the order of their partition. NULL url or html is written as empty.
+    Files are compressed as a whole; records keep the order of their partition. NULL url or html is written as empty.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     head = [
@@ -31,7 +32,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit(END),
         html,
     ]
-    pages.select(F.concat(*head).alias("value")).write.option("lineSep", END).text(path)
+    pages.select(F.concat(*head).alias("value")).write.option("lineSep", END).text(path, compression="gzip")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +40,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     ``file`` is the number in the file's name, equal in every copy of an archive.
     A file is read by one task, so archives should keep to the usual size of at
-    most one gigabyte a file. Bytes that are no record end a file's list as one
+    most one gigabyte a file. Offsets count uncompressed bytes. Bytes that are no record end a file's list as one
     last record without an id.
     """
 
@@ -47,6 +48,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, cell in zip(batch.column("path").to_pylist(), batch.column("content")):
                 content, at, out = memoryview(cell.as_buffer()), 0, []
+                if content[:2] == b"\x1f\x8b":
+                    content = memoryview(gzip.decompress(content))
                 while at < len(content):
                     end = _find(content, at)
                     header = bytes(content[at:end])
