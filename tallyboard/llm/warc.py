@@ -48,7 +48,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, cell in zip(batch.column("path").to_pylist(), batch.column("content")):
                 content, at, out = memoryview(cell.as_buffer()), 0, []
-                if content[:2] == b"\x1f\x8b":
+                if bytes(content[:2]) == b"\x1f\x8b":
                     content = memoryview(gzip.decompress(content))
                 while at < len(content):
                     end = _find(content, at)
