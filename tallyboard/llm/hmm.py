@@ -136,7 +136,9 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int, sample: int) -> Hmm:
     """Settle the states on a bounded sample, then re-estimate ``passes`` times from all documents."""
     states = len(model.start)
-    rows = encoded.orderBy(F.xxhash64("row"), "row").limit(sample).select("classes").collect()
+    # Row numbers are chosen first, so that each task sends only those, not as many texts.
+    chosen = F.broadcast(encoded.select("row").orderBy(F.xxhash64("row"), "row").limit(sample))
+    rows = sorted(encoded.select("row", "classes").join(chosen, "row").collect())
     first = [np.frombuffer(r["classes"], "<u2")[: 1 << 14] for r in rows]
     for _ in range(25 if first else 0):
         model = Hmm.estimated(expected_counts(model, first), states, share)

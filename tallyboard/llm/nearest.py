@@ -103,7 +103,8 @@ def nearest(
     """
     rows = stored(usable(vectors, key, vector), "vectors")
     n = rows.count()
-    fitted = np.array([r["v"] for r in rows.orderBy(F.xxhash64("id")).limit(sample).select("v").collect()], float)
+    chosen = F.broadcast(rows.select("id").orderBy(F.xxhash64("id"), "id").limit(sample))
+    fitted = np.array([r["v"] for r in rows.join(chosen, "id").orderBy("id").select("v").collect()], float)
     if not n:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     rng = np.random.default_rng(seed)
