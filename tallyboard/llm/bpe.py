@@ -105,12 +105,6 @@ class WordPieceEncoder:
         return " ".join([tokens[i] for i in ids])
 
 
-def _encoder(documents: DataFrame, path: str) -> str:
-    """Send the vocabulary file to all executors; returns its name there."""
-    documents.sparkSession.sparkContext.addFile(path)
-    return path.rstrip("/").rsplit("/", 1)[-1]
-
-
 def encode_documents(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFrame:
     """Encode every whole text, decode it again, and digest both.
 
