@@ -69,6 +69,10 @@ class ModelGraph:
             return self.staged(name)
         return getattr(self, name)
 
+    def reuse(self, name: str, written: DataFrame) -> None:
+        """Build later models on ``written``, the stored rows of model ``name``, instead of its plan."""
+        setattr(self, name, written)
+
     @cached_property
     def plan_pricing(self) -> DataFrame:
         return self._prices if self._prices is not None else price_list(self.spark)

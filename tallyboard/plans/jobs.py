@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.tables import keys_referencing, keys_where, new_rows, snapshot, upsert, without_keys
 from tallyboard.plans.checks import run_suite, source_freshness
-from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, ModelGraph
+from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, MART_MODELS, ModelGraph
 from tallyboard.plans.staging import SOURCE_OF, stage, staged_columns
 from tallyboard.session import configure, run_folder
 from tallyboard.sources.catalog import Warehouse, schema_name
@@ -158,11 +158,20 @@ PUBLISHED = BUILD_ORDER + ["plan_pricing"]
 def publish_models(
     graph: ModelGraph, warehouse: Warehouse, target: str, default_schema: str = "analytics"
 ) -> dict[str, DataFrame]:
-    """Publish every model in dependency order; marts are read back from their tables."""
+    """Publish every model in dependency order, each on the stored rows of those before it.
+
+    Marts are read back from their tables. The enriched entries are a view, but
+    most marts and checks need them, so a build computes them once and keeps them.
+    """
     published: dict[str, DataFrame] = {}
     for model in ["plan_pricing"] + BUILD_ORDER:
         schema = schema_name(LAYER_OF[model], target, default_schema)
         published[model] = warehouse.publish(graph.model(model), model, schema, KIND_OF[model])
+        if model == "int_entries_enriched":
+            warehouse.store.refresh(f"build/{model}", published[model], allow_empty=True)
+            published[model] = warehouse.store.read(f"build/{model}")
+        if model in MART_MODELS or model == "int_entries_enriched":
+            graph.reuse(model, published[model])
     return published
 
 

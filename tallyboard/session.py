@@ -37,8 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only when neither is set (a local session) a fresh folder is made and
-    registered, so that later calls in the same session agree.
+    When neither is set, a local session gets a fresh folder, registered so that
+    later calls agree; on a cluster, whose nodes share no such folder, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc._jsc.isLocal():
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     local = tempfile.mkdtemp(prefix="tallyboard-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

@@ -5,7 +5,9 @@ Layout under the store root, per table::
     <name>/_data/<segment>/part-*.parquet    immutable data folders
     <name>/_commits/<seq>.json               one file per committed state
 
-A commit file lists the data folders that make up the table. Readers use the
+A commit file lists the data folders that make up the table with their row
+counts, and how far the table has progressed in time if its appends keep track
+of that. Readers use the
 commit with the highest sequence number. Every change first writes its data
 aside in a new folder, then publishes one new commit file by renaming a
 finished temporary file into place, which is the single step that switches
@@ -25,6 +27,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.sources.files import Files
 
@@ -55,13 +58,22 @@ class TableStore:
                 out.append(int(n[:-5]))
         return sorted(out)
 
-    def _segments(self, name: str, seq: int) -> list[str]:
-        text = self.files.read_text(f"{self._table(name)}/_commits/{seq:010d}.json")
-        return json.loads(text)["segments"]
+    def _state(self, name: str) -> dict:
+        commits = self._commits(name)
+        if not commits:
+            return {"segments": {}, "progress": None}
+        return json.loads(self.files.read_text(f"{self._table(name)}/_commits/{commits[-1]:010d}.json"))
 
     def current_segments(self, name: str) -> list[str] | None:
-        commits = self._commits(name)
-        return None if not commits else self._segments(name, commits[-1])
+        return list(self.segment_rows(name)) if self.exists(name) else None
+
+    def segment_rows(self, name: str) -> dict[str, int]:
+        """Rows of each data folder of the latest commit."""
+        return self._state(name)["segments"]
+
+    def progress(self, name: str) -> int | None:
+        """The latest instant, in microseconds since 1970, among the rows of tracked appends."""
+        return self._state(name)["progress"]
 
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))
@@ -87,13 +99,13 @@ class TableStore:
         rows = self.spark.read.parquet(path).count()
         return segment, rows
 
-    def _commit(self, name: str, segments: list[str]) -> int:
+    def _commit(self, name: str, segments: dict[str, int], progress: int | None = None) -> int:
         commits = self._commits(name)
         seq = (commits[-1] + 1) if commits else 1
         folder = f"{self._table(name)}/_commits"
         self.files.mkdirs(folder)
         tmp = f"{folder}/.pending-{uuid.uuid4().hex}"
-        self.files.write_text(tmp, json.dumps({"segments": segments}))
+        self.files.write_text(tmp, json.dumps({"segments": segments, "progress": progress}))
         if not self.files.rename(tmp, f"{folder}/{seq:010d}.json"):
             self.files.delete(tmp)
             raise RuntimeError(f"{name}: commit {seq} was taken by another writer")
@@ -119,18 +131,29 @@ class TableStore:
             self._drop_own(name, [segment])
             return WriteResult(name, 0, "skipped", None)
         previous = self.current_segments(name) or []
-        seq = self._commit(name, [segment])
+        seq = self._commit(name, {segment: rows})
         if switched:
             switched()
         self._drop_own(name, [s for s in previous if s != segment])
         return WriteResult(name, rows, "loaded", seq)
 
-    def append(self, name: str, df: DataFrame, tag: str | None = None) -> WriteResult:
+    def merge_segments(self, name: str, segments: list[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one data folder, made by ``merge`` from the rows of ``segments``, in their place."""
+        rows = self.spark.read.parquet(*[f"{self._table(name)}/_data/{s}" for s in segments])
+        merged, count = self._write_aside(name, merge(rows), "merged")
+        state = self._state(name)
+        kept = {s: n for s, n in state["segments"].items() if s not in segments}
+        self._commit(name, kept | {merged: count}, state["progress"])
+        self._drop_own(name, segments)
+
+    def append(self, name: str, df: DataFrame, tag: str | None = None, track: str | None = None) -> WriteResult:
         """Add the rows of ``df``; an empty batch commits nothing.
 
         With a ``tag`` the append happens at most once: if a committed segment
         already carries the tag (a replayed micro-batch), nothing is written. The
         rows are still evaluated, which a stream needs to commit its state.
+        ``track`` names a timestamp column whose latest value the commit keeps
+        as the table's progress.
         """
         if tag is not None and any(s.startswith(f"{tag}-") for s in (self.current_segments(name) or [])):
             df.write.format("noop").mode("overwrite").save()
@@ -139,6 +162,11 @@ class TableStore:
         if rows == 0:
             self._drop_own(name, [segment])
             return WriteResult(name, 0, "skipped", None)
-        previous = self.current_segments(name) or []
-        seq = self._commit(name, previous + [segment])
+        state = self._state(name)
+        progress = state["progress"]
+        if track:
+            written = self.spark.read.parquet(f"{self._table(name)}/_data/{segment}")
+            latest = written.agg(F.max(F.unix_micros(track))).first()[0]
+            progress = max((p for p in (progress, latest) if p is not None), default=None)
+        seq = self._commit(name, state["segments"] | {segment: rows}, progress)
         return WriteResult(name, rows, "appended", seq)

@@ -12,15 +12,19 @@ one of its own.
   watermark, so an event is kept however late it arrives, and a repeated
   event is dropped however long after its first copy.
 * Entries are merged by id keeping the row with the latest ``updated_at``.
-  Each batch is appended as a segment (write cost grows with the batch, not
-  the table) and the current table is the latest row per id over all
-  segments, computed by a partial aggregate. Every ``compact_every`` batches
-  the segments are rewritten into one.
+  Each batch appends what the table lacks as a segment, so a repeated full
+  extract writes only its changes. Rows later than the table's stored progress
+  are changes by themselves; earlier ones are compared with the table, so a late
+  row of a new id still gets in. The current table is the latest row per id over
+  all segments, computed by a partial aggregate. Segments of like size are
+  merged when there are more than ``compact_every`` of them, so each row is
+  rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +74,31 @@ def _latest_entries(df: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["entry_id"], [desc("updated_at"), asc("_h")], ENTRY_COLUMNS[1:])
 
 
+def _unknown_entries(batch: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """The batch's entries that the table does not hold in this or a later state."""
+    progress = store.progress(name)
+    if progress is None:
+        return _latest_entries(batch)
+    later = F.coalesce(F.unix_micros("updated_at") > progress, F.lit(False))
+    earlier = _latest_entries(batch.where(~later))
+    held = store.read(name).groupBy(F.col("entry_id").alias("_id")).agg(F.max("updated_at").alias("_held"))
+    outdated = F.col("updated_at").isNull() | F.coalesce(F.col("updated_at") <= F.col("_held"), F.lit(False))
+    missing = earlier.join(held, (F.col("entry_id") == F.col("_id")) & outdated, "left_anti")
+    return _latest_entries(batch.where(later)).unionByName(missing)
+
+
+def _merge_like_sizes(store: TableStore, name: str, most: int) -> None:
+    """Merge segments until no more than ``most`` have row counts of the same order of magnitude."""
+    while True:
+        tiers: dict[int, list[str]] = {}
+        for segment, rows in store.segment_rows(name).items():
+            tiers.setdefault(int(math.log(max(rows, 1), most + 1)), []).append(segment)
+        crowded = [tier for tier in tiers if len(tiers[tier]) > most]
+        if not crowded:
+            return
+        store.merge_segments(name, tiers[min(crowded)], lambda rows: _latest_entries(rows).select(*ENTRY_COLUMNS))
+
+
 def current_entries(store: TableStore, name: str = "entries_current") -> DataFrame | None:
     """The merged table: per entry id, the row with the latest ``updated_at``."""
     log = store.read(name)
@@ -88,10 +117,9 @@ def merge_entries(
     staged = stage(raw_stream, "stg_entries", with_load_stamp=False)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, _latest_entries(batch).select(*ENTRY_COLUMNS), tag=_batch_tag(raw_stream.sparkSession, checkpoint, batch_id))
-        segments = store.current_segments(name) or []
-        if len(segments) > compact_every:
-            store.refresh(name, current_entries(store, name), allow_empty=True, tag=f"compact{batch_id:012d}")
+        tag = _batch_tag(raw_stream.sparkSession, checkpoint, batch_id)
+        store.append(name, _unknown_entries(batch, store, name).select(*ENTRY_COLUMNS), tag=tag, track="updated_at")
+        _merge_like_sizes(store, name, compact_every)
 
     writer = staged.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -257,3 +257,62 @@ def test_daily_refresh_replaces_its_own_results(spark, sf0001):
     state = TableStore(spark, f"{root}/state")
     assert state.read("check_results").count() == 95
     assert state.read("source_freshness").count() == 9
+
+
+def test_entries_merge_writes_only_changes(spark, sf0001):
+    from tallyboard.streaming.landing import current_entries, merge_entries, raw_stream
+
+    src = spark.read.parquet(f"{sf0001}/entries.parquet").where("id IS NOT NULL").dropDuplicates(["id"])
+    late = src.orderBy("updatedAt", "id").limit(1)
+    base = fresh("re-extract")
+    store = TableStore(spark, f"{base}/tables")
+
+    def land(df):
+        df.write.parquet(f"{base}/feed/{len(extracts)}")
+        extracts.append(df)
+        merge_entries(raw_stream(spark, f"{base}/feed/*", src.schema), store, f"{base}/ck").awaitTermination()
+        return store.read("entries_current").count()
+
+    extracts = []
+    first = src.join(late.select("id"), "id", "left_anti").select(*src.columns)
+    assert land(first) == src.count() - 1
+    assert land(first) == src.count() - 1
+    # The same extract with the oldest entry, not seen so far, and one entry changed for the test.
+    changed = first.limit(1).withColumns({"status": F.lit("made up"), "updatedAt": F.lit("2030-01-01T00:00:00+00:00")})
+    rest = first.join(changed.select("id"), "id", "left_anti").select(*src.columns)
+    assert land(rest.union(late).union(changed)) == src.count() + 1
+    got = current_entries(store)
+    assert got.count() == src.count()
+    assert got.where("status = 'made up'").count() == 1
+
+
+def test_segments_of_like_size_are_merged(spark, sf0001):
+    from tallyboard.streaming.landing import current_entries, merge_entries, raw_stream
+
+    src = spark.read.parquet(f"{sf0001}/entries.parquet").where("id IS NOT NULL").dropDuplicates(["id"])
+    base = fresh("tiers")
+    store = TableStore(spark, f"{base}/tables")
+    for part in range(6):
+        src.where(F.pmod(F.hash("id"), F.lit(6)) == part).coalesce(1).write.parquet(f"{base}/feed/{part}")
+    stream = raw_stream(spark, f"{base}/feed/*", src.schema, files_per_batch=1)
+    merge_entries(stream, store, f"{base}/ck", compact_every=2).awaitTermination()
+    assert len(store.current_segments("entries_current")) <= 4
+    assert rows(current_entries(store).select("entry_id")) == rows(src.select("id"))
+
+
+def test_build_publishes_every_model_from_stored_ones(spark, sf0001):
+    from tallyboard.plans import queries
+
+    root = fresh("build")
+    built = {r.model: r.row_count for r in jobs.transform_build(spark, sf0001, root=root).collect()}
+    assert len(built) == 18
+    for model in ("stg_entries", "int_entries_enriched", "dim_managers", "fct_entries", "mart_manager_health"):
+        assert built[model] == getattr(queries, model)(spark, sf0001).count()
+    marts = TableStore(spark, f"{root}/warehouse/tables")
+    for model in ("dim_managers", "fct_entries", "mart_manager_health"):
+        assert rows_of(marts.read(f"dev_marts/{model}")) == rows_of(getattr(queries, model)(spark, sf0001))
+    assert TableStore(spark, f"{root}/checks").read("check_results").count() == 95
+
+
+def rows_of(df):
+    return sorted(map(str, df.collect()))
