@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.ordering import running_total, same_key
+from tallyboard.llm.ordering import row_key, running_total, same_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -101,7 +101,7 @@ def mix(
     Each source's documents lie in a seeded order on a ring of words, cut into
     blocks of ``block`` words; its quotas take the ring's blocks in turn, shard
     by shard, so words repeat only after all others of the source were taken.
-    Returns doc_id, size, source, source_size, target, start (the document's
+    Returns doc_id, text_sha256, size, source, source_size, target, start (the document's
     first word on the ring), passes (full turns of the ring), cut (words of
     the last, partial turn) and taken.
 
@@ -110,9 +110,10 @@ def mix(
     count as further documents; other columns are ignored.
     """
     spark = documents.sparkSession
-    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    rows = documents.select(row_key().alias("row"), "source", word_count(F.col("text")).alias("size"))
+    rows = rows.select("row.*", "source", "size")
     rows = rows.withColumn("_turn", F.xxhash64(F.lit(seed), F.col("doc_id")))
-    laid = running_total(rows, "size", ["_turn", "doc_id", "size"], ["source"], "start")
+    laid = running_total(rows, "size", ["_turn", "doc_id", "text_sha256"], ["source"], "start")
     totals = laid.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
     if len(totals) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
@@ -126,7 +127,7 @@ def mix(
     cut = F.least(F.greatest(F.col("words") - passes * ring - F.col("start"), F.lit(0)), F.col("size"))
     return (
         laid.join(F.broadcast(table), same_key(laid, table, ["source"]), "left")
-        .select(laid["doc_id"], "size", laid["source"], "source_size", "target", "start", passes.alias("passes"), cut.alias("cut"))
+        .select(laid["doc_id"], "text_sha256", "size", laid["source"], "source_size", "target", "start", passes.alias("passes"), cut.alias("cut"))
         .withColumn("taken", F.col("passes") * F.col("size") + F.col("cut"))
     )
 
@@ -142,16 +143,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     A document comes once for each full turn of its source's ring, and once more
     if the last, partial turn reaches it; there the text ends after the last word
     taken, which cuts one document per source at most. Rows that repeat a doc_id
-    share its decision, and so do rows without one.
+    and text share one decision.
     """
-    taken = mix(documents, **options).dropDuplicates(["doc_id"])
+    taken = mix(documents, **options).withColumn("_row", F.struct("doc_id", "text_sha256")).dropDuplicates(["_row"])
     size = F.col("size")
     copies = F.concat(
         F.array_repeat(size, F.col("passes").cast("int")),
         F.when(F.col("cut") > 0, F.array("cut")).otherwise(F.array().cast("array<bigint>")),
     )
-    words = taken.select("doc_id", size.alias("_size"), F.explode(copies).alias("_words"))
-    text = documents["text"]
+    words = taken.select("_row", size.alias("_size"), F.explode(copies).alias("_words"))
+    text = F.col("text")
     cut = F.when(F.col("_words") < F.col("_size"), first_words(text, F.col("_words").cast("int"))).otherwise(text)
-    columns = [cut.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return documents.join(words, same_key(documents, words, ["doc_id"])).select(*columns)
+    columns = [cut.alias("text") if c == "text" else F.col(c) for c in documents.columns]
+    return documents.withColumn("_row", row_key()).join(words, "_row").select(*columns)

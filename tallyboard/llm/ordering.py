@@ -26,6 +26,17 @@ def same_key(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def row_key() -> Column:
+    """doc_id and a digest of the text: tells rows apart whose doc_id repeats or is missing."""
+    return F.struct(F.col("doc_id"), F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("text_sha256"))
+
+
+def only(documents: DataFrame, stay: DataFrame) -> DataFrame:
+    """The documents that ``stay`` lists by doc_id and text_sha256, one row for each, in all their columns."""
+    listed = stay.select(F.struct("doc_id", "text_sha256").alias("_row"))
+    return documents.withColumn("_row", row_key()).join(listed, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def running_total(df: DataFrame, value: str, order: list[str], group: list[str] | None = None, name: str = "before") -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same group.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.ordering import stored
+from tallyboard.llm.ordering import only, stored
 
 # A chunk ends after the first sentence end, line end or "e " beyond 512
 # characters, and after 4,096 in any case.
@@ -66,7 +66,7 @@ def equal_texts(documents: DataFrame, bits: int = 64) -> DataFrame:
 def drop_equal_texts(documents: DataFrame) -> DataFrame:
     """The documents without all but one row of each group of equal texts.
 
-    Rows that repeat the doc_id that stays are reduced to one.
+    Every different text stays once, also where its doc_id is NULL or repeats
+    that of another text.
     """
-    stay = equal_texts(documents).where("kept").select("doc_id").distinct()
-    return documents.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return only(documents, equal_texts(documents).where("kept"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.components import components
-from tallyboard.llm.ordering import stored
+from tallyboard.llm.ordering import only, row_key, stored
 
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 _LANES = np.arange(8, dtype=np.int64) * 256
@@ -45,14 +45,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fp, the text's fingerprint as a signed long; every row, NULL text as an empty one."""
+    """doc_id, text_sha256 and fp, the text's fingerprint as a signed long; every row, NULL text as an empty one."""
 
     @F.pandas_udf("long")
     def signed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(np.array([fingerprint(t, shingle) for t in batch], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", signed("text").alias("fp"))
+    return documents.select(row_key().alias("row"), signed("text").alias("fp")).select("row.*", "fp")
 
 
 def _segment(fp: Column, start: int, width: int) -> Column:
@@ -146,8 +146,9 @@ def linked(fps: DataFrame, distance: int = 2, segments: int = 16, dense: int = 4
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates.
 
-    Returns doc_id, fp and component_id, the smallest doc_id reachable over
-    fingerprints at most ``distance`` bits apart. NULL and empty texts have
+    Returns doc_id, text_sha256, fp, component_id, the smallest doc_id reachable
+    over fingerprints at most ``distance`` bits apart, and root, the fingerprint
+    that names the group where no row of it has a doc_id. NULL and empty texts have
     fingerprint 0 and are linked like any other; repeated rows are reported each;
     other columns are ignored.
     """
@@ -157,11 +158,15 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     members = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     members = stored(members, "members")
     named = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = members.join(named, "root").select("fp", "component_id")
-    return marked.join(classes, "fp").select("doc_id", "fp", "component_id")
+    classes = members.join(named, "root").select("fp", "component_id", "root")
+    return marked.join(classes, "fp").select("doc_id", "text_sha256", "fp", "component_id", "root")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents with the smallest doc_id of their group, one row each, in all their columns."""
-    stay = near_duplicates(documents, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return documents.join(stay.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, in all its columns.
+
+    It is the one with the smallest doc_id. A row without doc_id stays only where
+    its group has no other; of different texts under one doc_id one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")).alias("first")
+    return only(documents, near_duplicates(documents, shingle, distance).groupBy("root").agg(first).select("first.*"))

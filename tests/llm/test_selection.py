@@ -214,6 +214,17 @@ def test_repeats_removed(spark, texts, crowd):
         assert got[i].n_spans == sum(1 for s in spans if s)
 
 
+@pytest.mark.parametrize("job", [drop_equal_texts, drop_near_duplicates, lambda docs: mixed_documents(docs, share=2, block=1)])
+def test_texts_under_missing_or_repeated_ids_stay(spark, job):
+    different = ["one two three four", "red green blue", "north south east west up", "a b c d e f g", "só là mi fa"]
+    docs = table(spark, [*different, different[1], different[3]], [5, 5, None, None, 6, 9, 7])
+    left = job(docs)
+    assert left.columns == docs.columns
+    assert {r.text for r in left.collect()} == set(different)
+    if job in (drop_equal_texts, drop_near_duplicates):
+        assert left.count() == len(different)
+
+
 def test_empty_and_repeated_rows(spark, texts):
     none = table(spark, [])
     for job in (shard_documents, mix, mixed_documents, equal_texts, drop_equal_texts, near_duplicates, drop_near_duplicates, without_repeats):
