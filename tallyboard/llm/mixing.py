@@ -20,11 +20,12 @@ def word_count(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Share:
-    """What one source gives to the mix: its target in words, and blocks for each shard."""
+    """What one source gives to the mix: its target, the words taken for it, and whole blocks for each shard."""
 
     source: str | None
     size: int
     target: float
+    words: int
     quotas: list[int]
 
 
@@ -76,14 +77,19 @@ def apportion(weights: list[float], seats: list[int]) -> list[list[int]]:
 def plan(
     sizes: dict[str | None, int], pattern: tuple[float, ...], share: float, repeats: float, block: int, shards: int
 ) -> list[Share]:
-    """Targets and block quotas of all sources, in code point order with NULL last."""
+    """Targets, words and block quotas of all sources, in code point order with NULL last.
+
+    Quotas cover the whole blocks of a source; the rest of its words, less than a block, come after them.
+    """
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     counts = [sizes[s] for s in names]
     goals = targets(counts, [pattern[i % len(pattern)] for i in range(len(names))], share * sum(counts), repeats)
-    blocks = round(sum(goals) / block)
+    words = [min(round(t), int(repeats * n)) for t, n in zip(goals, counts, strict=True)]
+    whole = [n // block for n in words]
+    blocks = sum(whole)
     rounds = [blocks * (j + 1) // shards - blocks * j // shards for j in range(shards)]
-    quotas = apportion(goals, rounds) if names else []
-    return [Share(s, n, t, q) for s, n, t, q in zip(names, counts, goals, quotas, strict=True)]
+    quotas = apportion(whole, rounds) if names else []
+    return [Share(*x) for x in zip(names, counts, goals, words, quotas, strict=True)]
 
 
 def mix(
@@ -101,6 +107,8 @@ def mix(
     Each source's documents lie in a seeded order on a ring of words, cut into
     blocks of ``block`` words; its quotas take the ring's blocks in turn, shard
     by shard, so words repeat only after all others of the source were taken.
+    The last block is cut where the source reaches its rounded target, so a source
+    whose target is less than a block still gives its words.
     Returns doc_id, text_sha256, size, source, source_size, target, start (the document's
     first word on the ring), passes (full turns of the ring), cut (words of
     the last, partial turn) and taken.
@@ -119,7 +127,7 @@ def mix(
         raise ValueError(f"more than {max_sources} sources")
     shares = plan({r["source"]: r["size"] for r in totals}, pattern, share, repeats, block, shards)
     table = spark.createDataFrame(
-        [(s.source, s.size, s.target, min(sum(s.quotas) * block, int(repeats * s.size))) for s in shares],
+        [(s.source, s.size, s.target, s.words) for s in shares],
         "source string, source_size long, target double, words long",
     )
     ring = F.greatest(F.col("source_size"), F.lit(1))

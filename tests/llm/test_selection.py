@@ -101,7 +101,7 @@ def test_mix_meets_targets(spark, texts):
         taken[r.source] += r.taken
         goal[r.source] = r.target
     assert set(goal) == {None, "a", "b"}
-    assert all(abs(taken[s] - goal[s]) <= 8 for s in goal)
+    assert all(abs(taken[s] - goal[s]) <= 0.5 for s in goal)
     out = mixed_documents(docs, block=8)
     assert out.columns == docs.columns
     words = Counter()
@@ -111,6 +111,15 @@ def test_mix_meets_targets(spark, texts):
     assert words == Counter({r.doc_id: r.taken for r in rows if r.taken})
 
 
+def test_small_sources_reach_their_targets(spark):
+    """Targets far below a block, alone and beside a source that holds most words."""
+    tiny = [(i, "w " * 20, f"s{i:03}") for i in range(300)]
+    for rows in (tiny, [*tiny, (300, "w " * 50_000, "large")]):
+        got = mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        assert len(got) == len(rows)
+        assert all(r.taken > 0 and abs(r.taken - r.target) <= 0.5 for r in got)
+
+
 @pytest.mark.parametrize("bits", [64, 9])
 def test_equal_texts(spark, texts, bits):
     """With few identifier bits chunks collide until a seed separates them."""
