@@ -86,6 +86,8 @@ def log_likelihood(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
 def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 256) -> np.ndarray:
     """Baum-Welch counts of starts, moves and emissions, in one array; long sequences in windows."""
     states, classes = len(model.start), len(model.emit)
+    # A product with ones adds up many short rows faster than sum().
+    ones = np.ones(states)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((classes, states))
     pieces = [s[i : i + window] for s in sequences for i in range(0, len(s), window)]
     for _, grid, sizes in _packed(pieces):
@@ -95,7 +97,7 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 256)
         forward, scales = np.zeros((steps, width, states)), np.ones((steps, width))
         for t, n in enumerate(alive):
             now = (forward[t - 1, :n] @ model.move if t else model.start) * emitted[t, :n]
-            scales[t, :n] = now.sum(1)
+            scales[t, :n] = now @ ones
             forward[t, :n] = now / scales[t, :n, None]
         backward = np.ones((width, states))
         for t in range(steps - 1, -1, -1):
@@ -133,15 +135,9 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(s, "<u2") for s in column.to_pylist()]
 
 
-def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int, sample: int) -> Hmm:
-    """Settle the states on a bounded sample, then re-estimate ``passes`` times from all documents."""
+def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int) -> Hmm:
+    """Re-estimate ``passes`` times from all documents, each in full, so that rare kinds of text can get states too."""
     states = len(model.start)
-    # Row numbers are chosen first, so that each task sends only those, not as many texts.
-    chosen = F.broadcast(encoded.select("row").orderBy(F.xxhash64("row"), "row").limit(sample))
-    rows = sorted(encoded.select("row", "classes").join(chosen, "row").collect())
-    first = [np.frombuffer(r["classes"], "<u2")[: 1 << 14] for r in rows]
-    for _ in range(25 if first else 0):
-        model = Hmm.estimated(expected_counts(model, first), states, share)
     for _ in range(passes):
 
         def gather(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
@@ -167,8 +163,7 @@ def score_documents(
     own: int = 4000,
     shared: int = 2000,
     head: int = 500_000,
-    passes: int = 3,
-    sample: int = 2000,
+    passes: int = 28,
     seed: int = 5,
 ) -> DataFrame:
     """Log10 probability of every whole text under the model and under unigram counts.
@@ -254,7 +249,7 @@ def score_documents(
             F.sum(F.when(F.col("c").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
         )
     )
-    model = _train(encoded.where("training"), Hmm.seeded(states, share, seed), share, passes, sample)
+    model = _train(encoded.where("training"), Hmm.seeded(states, share, seed), share, passes)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm import toxicity
 from tallyboard.llm.bpe import WordPieceEncoder, encode_documents
 from tallyboard.llm.fixity import audit
-from tallyboard.llm.hmm import Hmm, expected_counts, log_likelihood, score_documents
+from tallyboard.llm.hmm import Hmm, _train, expected_counts, log_likelihood, score_documents
 from tallyboard.llm.nearest import nearest
 from tallyboard.llm.suffix_sort import deep_shallow_sorted
 from tallyboard.llm.warc import read_archive, write_archive
@@ -126,13 +126,27 @@ def test_forward_recursion_and_training():
     assert totals[-1] > totals[0] + 50
 
 
+def test_every_training_pass_counts_all_texts_in_full(spark):
+    """The second half of a long made-up text has classes that occur nowhere else."""
+    rng = np.random.default_rng(3)
+    share = np.full(6, 1 / 6)
+    data = [rng.integers(0, 3, n) for n in (20_000, 50, 7)]
+    data[0] = np.concatenate([data[0], data[0] + 3])
+    rows = [(i, s.astype("<u2").tobytes()) for i, s in enumerate(data)]
+    got = _train(spark.createDataFrame(rows, "row long, classes binary"), Hmm.seeded(2, share, 1), share, 6)
+    model = Hmm.seeded(2, share, 1)
+    for _ in range(6):
+        model = Hmm.estimated(expected_counts(model, data), 2, share)
+    assert np.allclose(got.move, model.move) and np.allclose(got.emit, model.emit)
+
+
 def test_language_model_scores(spark):
     rng = random.Random(8)
     speech = [["the", "of", "and", "Or"], ["der", "und", "die", "ein"]]
     texts = [" ".join(rng.choices(speech[i % 2], k=rng.randint(0, 60)) + [f"w{rng.randrange(200)}"]) for i in range(200)]
     rows = [*enumerate(texts), (200, None), (201, ""), (201, ""), (202, "the " * 50_000)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = score_documents(df, F.col("doc_id") % 5 != 1, states=3, own=5, shared=20, head=50, passes=2, sample=50).collect()
+    got = score_documents(df, F.col("doc_id") % 5 != 1, states=3, own=5, shared=20, head=50, passes=27).collect()
     assert len(got) == len(rows)
     said = [(i, [*(t or "").lower().split(), None]) for i, t in rows]
     c = Counter(w for i, t in said if i % 5 != 1 for w in t)
