@@ -92,6 +92,34 @@ def plan(
     return [Share(*x) for x in zip(names, counts, goals, words, quotas, strict=True)]
 
 
+def plan_many(sizes: DataFrame, pattern: tuple[float, ...], share: float, repeats: float) -> DataFrame:
+    """source, source_size, target and words as in ``plan``, for more sources than fit the driver.
+
+    ``sizes`` has one row per source. In order of size by weight, a source is full
+    if its part of what the earlier ones leave is more than it can give; the others
+    share what all full ones leave.
+    """
+    listed = sizes.select("source", "size", F.col("source").isNull().alias("last"), F.lit(1).alias("one"))
+    placed = running_total(listed, "one", ["last", "source"], name="place")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in pattern]), (F.col("place") % len(pattern) + 1).cast("int"))
+    weighed = placed.select("source", "size", weight.alias("weight")).withColumn("ratio", F.col("size") / F.col("weight"))
+    order = ["ratio", "source"]
+    ranked = running_total(running_total(weighed, "weight", order, name="weight_before"), "size", order, name="size_before")
+    words, weights = ranked.agg(F.sum("size"), F.sum("weight")).first()
+    total, most = share * words, F.col("size") * float(repeats)
+    left = total - F.col("size_before") * float(repeats)
+    ranked = ranked.withColumn("full", left * F.col("weight") / (weights - F.col("weight_before")) > most)
+    given, gone = ranked.where("full").agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    level = (total - repeats * given) / (weights - gone) if gone < weights else 0.0
+    target = F.when(F.col("full"), most).otherwise(F.col("weight") * level)
+    return ranked.select(
+        "source",
+        F.col("size").alias("source_size"),
+        target.alias("target"),
+        F.least(F.bround(target).cast("long"), F.floor(most)).alias("words"),
+    )
+
+
 def mix(
     documents: DataFrame,
     pattern: tuple[float, ...] = (5, 2, 1),
@@ -113,8 +141,8 @@ def mix(
     first word on the ring), passes (full turns of the ring), cut (words of
     the last, partial turn) and taken.
 
-    Only one row per source reaches the driver; more than ``max_sources`` is an
-    error. NULL is a source of its own, NULL text has no words; repeated rows
+    One row per source reaches the driver, up to ``max_sources``; the targets of
+    more sources than that are worked out in Spark. NULL is a source of its own, NULL text has no words; repeated rows
     count as further documents; other columns are ignored.
     """
     spark = documents.sparkSession
@@ -122,19 +150,23 @@ def mix(
     rows = rows.select("row.*", "source", "size")
     rows = rows.withColumn("_turn", F.xxhash64(F.lit(seed), F.col("doc_id")))
     laid = running_total(rows, "size", ["_turn", "doc_id", "text_sha256"], ["source"], "start")
-    totals = laid.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()
-    if len(totals) > max_sources:
-        raise ValueError(f"more than {max_sources} sources")
-    shares = plan({r["source"]: r["size"] for r in totals}, pattern, share, repeats, block, shards)
-    table = spark.createDataFrame(
-        [(s.source, s.size, s.target, s.words) for s in shares],
-        "source string, source_size long, target double, words long",
-    )
+    totals = laid.groupBy("source").agg(F.sum("size").alias("size"))
+    found = totals.limit(max_sources + 1).collect()
+    if len(found) > max_sources:
+        table = plan_many(totals, pattern, share, repeats)
+    else:
+        shares = plan({r["source"]: r["size"] for r in found}, pattern, share, repeats, block, shards)
+        table = F.broadcast(
+            spark.createDataFrame(
+                [(s.source, s.size, s.target, s.words) for s in shares],
+                "source string, source_size long, target double, words long",
+            )
+        )
     ring = F.greatest(F.col("source_size"), F.lit(1))
     passes = F.floor(F.col("words") / ring)
     cut = F.least(F.greatest(F.col("words") - passes * ring - F.col("start"), F.lit(0)), F.col("size"))
     return (
-        laid.join(F.broadcast(table), same_key(laid, table, ["source"]), "left")
+        laid.join(table, same_key(laid, table, ["source"]), "left")
         .select(laid["doc_id"], "text_sha256", "size", laid["source"], "source_size", "target", "start", passes.alias("passes"), cut.alias("cut"))
         .withColumn("taken", F.col("passes") * F.col("size") + F.col("cut"))
     )

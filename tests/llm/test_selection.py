@@ -120,6 +120,18 @@ def test_small_sources_reach_their_targets(spark):
         assert all(r.taken > 0 and abs(r.taken - r.target) <= 0.5 for r in got)
 
 
+@pytest.mark.parametrize("share", [1.5, 3])
+def test_more_sources_than_the_driver_takes(spark, share):
+    """Small, large, empty and missing sources get the same words with and without a table on the driver."""
+    rows = [(i, "w " * (i * i % 97 * (50 if i % 9 == 0 else 1)), f"s{i % 60}" if i % 60 else None) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    few, many = ({r.doc_id: r for r in mix(docs, share=share, max_sources=n).collect()} for n in (60, 59))
+    assert len(few) == len(many) == len(rows)
+    for i, r in few.items():
+        assert many[i].target == pytest.approx(r.target)
+        assert (many[i].source_size, many[i].taken) == (r.source_size, r.taken)
+
+
 @pytest.mark.parametrize("bits", [64, 9])
 def test_equal_texts(spark, texts, bits):
     """With few identifier bits chunks collide until a seed separates them."""
