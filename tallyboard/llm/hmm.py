@@ -83,35 +83,49 @@ def log_likelihood(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 256) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions, in one array; long sequences in windows."""
+def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 1024) -> np.ndarray:
+    """Baum-Welch counts of starts, moves and emissions over whole sequences, in one array.
+
+    Only the forward states at window borders are kept; those inside a window are
+    worked out again on the way back, so memory does not grow with the longest sequence.
+    """
     states, classes = len(model.start), len(model.emit)
     # A product with ones adds up many short rows faster than sum().
     ones = np.ones(states)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((classes, states))
-    pieces = [s[i : i + window] for s in sequences for i in range(0, len(s), window)]
-    for _, grid, sizes in _packed(pieces):
-        steps, width = grid.shape
-        alive = np.searchsorted(-sizes, -np.arange(steps), side="left")
-        emitted = model.emit[grid]
-        forward, scales = np.zeros((steps, width, states)), np.ones((steps, width))
-        for t, n in enumerate(alive):
-            now = (forward[t - 1, :n] @ model.move if t else model.start) * emitted[t, :n]
-            scales[t, :n] = now @ ones
-            forward[t, :n] = now / scales[t, :n, None]
-        backward = np.ones((width, states))
-        for t in range(steps - 1, -1, -1):
-            n = alive[t]
-            if t + 1 < steps:
-                m = alive[t + 1]
-                ahead = emitted[t + 1, :m] * backward[:m] / scales[t + 1, :m, None]
+    for _, grid, sizes in _packed(sequences):
+        alive = np.searchsorted(-sizes, -np.arange(len(grid)), side="left")
+
+        def follow(first: int, state: np.ndarray, grid: np.ndarray = grid, alive: np.ndarray = alive) -> tuple[np.ndarray, ...]:
+            width = alive[first]
+            emitted = model.emit[grid[first : first + window, :width]]
+            forward, scales = np.zeros(emitted.shape), np.ones(emitted.shape[:2])
+            for t, n in enumerate(alive[first : first + window]):
+                now = (state[:n] @ model.move if first + t else state) * emitted[t, :n]
+                scales[t, :n] = now @ ones
+                state = forward[t, :n] = now / scales[t, :n, None]
+            return emitted, forward, scales
+
+        borders = range(0, len(grid), window)
+        before = [model.start]
+        for first in borders:
+            emitted, forward, scales = follow(first, before[-1])
+            before.append(forward[-1, : alive[min(first + window, len(grid)) - 1]].copy())
+        backward, ahead = np.ones((len(sizes), states)), np.zeros((0, states))
+        for i, first in reversed(list(enumerate(borders))):
+            if first != borders[-1]:
+                emitted, forward, scales = follow(first, before[i])
+            for t in range(len(forward) - 1, -1, -1):
+                n, m = alive[first + t], len(ahead)
                 moves += model.move * (forward[t, :m].T @ ahead)
                 backward[:m] = ahead @ model.move.T
-            forward[t, :n] *= backward[:n]
+                ahead = emitted[t, :n] * backward[:n] / scales[t, :n, None]
+                forward[t, :n] *= backward[:n]
+            part = grid[first : first + window, : forward.shape[1]]
+            seen = np.arange(first, first + len(part))[:, None] < sizes[None, : forward.shape[1]]
+            for k in range(states):
+                emits[:, k] += np.bincount(part[seen], forward[:, :, k][seen], classes)
         starts += forward[0].sum(0)
-        seen = np.arange(steps)[:, None] < sizes[None, :]
-        for k in range(states):
-            emits[:, k] += np.bincount(grid[seen], forward[:, :, k][seen], classes)
     return np.concatenate([starts, moves.ravel(), emits.ravel()])
 
 
@@ -143,8 +157,7 @@ def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int) -> Hm
         def gather(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states * (1 + states + len(share)))
             for batch in batches:
-                for i in range(0, batch.num_rows, 2000):
-                    total += expected_counts(model, _sequences(batch.column(0).slice(i, 2000)))
+                total += expected_counts(model, _sequences(batch.column(0)))
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
 

@@ -126,6 +126,17 @@ def test_forward_recursion_and_training():
     assert totals[-1] > totals[0] + 50
 
 
+def test_training_counts_moves_between_windows():
+    rng = np.random.default_rng(4)
+    data = [rng.integers(0, 6, n) for n in (1, 5, 9, 10, 11, 40, 40, 57)]
+    model = Hmm.seeded(3, np.full(6, 1 / 6), 1)
+    whole = expected_counts(model, data, window=100)
+    assert whole[:3].sum() == pytest.approx(len(data))
+    assert whole[3:12].sum() == pytest.approx(sum(len(s) - 1 for s in data))
+    for window in (1, 5, 10):
+        assert np.allclose(expected_counts(model, data, window=window), whole)
+
+
 def test_every_training_pass_counts_all_texts_in_full(spark):
     """The second half of a long made-up text has classes that occur nowhere else."""
     rng = np.random.default_rng(3)
