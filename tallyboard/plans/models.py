@@ -59,9 +59,10 @@ def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
     ``is_self_entry``: employee and manager are both known and equal.
     ``is_first_entry``: the employee's first published entry by entry date,
     creation time (NULLs last) and entry id, across boards, self-entries included.
-    Rows that repeat an entry id are copies and count once.
+    Exact repeated entry rows count once; different rows that share an id all stay,
+    so that checks can find them.
     """
-    e = entries.select(*ENTRY_COLUMNS).dropDuplicates(["entry_id"])
+    e = entries.select(*ENTRY_COLUMNS).distinct()
     managers = boards.select("board_id", "manager_id").where(F.col("board_id").isNotNull()).dropDuplicates(["board_id"])
     enriched = e.join(managers, "board_id", "left").withColumn(
         "is_self_entry",

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from tallyboard.plans.graph import ModelGraph
+from tallyboard.plans.models import int_entries_enriched
 from tallyboard.operators.spine import time_spine
 
 D = dt.date
@@ -110,6 +111,20 @@ def test_entry_flags(graph):
     }
 
 
+def test_only_exact_repeats_of_entries_collapse(spark):
+    """Made-up broken rows: an id with two contents, and missing ids."""
+    text = "entry_id string, board_id string, employee_id string, created_by_user_id string, category string, status string, visibility string"
+    rows = [("e1", "win"), ("e1", "win"), ("e1", "note"), (None, "win"), (None, "note")]
+    day = dt.date(2026, 1, 5)
+    entries = spark.createDataFrame(
+        [(i, "b1", "u1", "u1", c, "draft", "team", day, dt.datetime(2026, 1, 5)) for i, c in rows],
+        f"{text}, entry_date date, created_at timestamp",
+    )
+    boards = spark.createDataFrame([("b1", "m1")], "board_id string, manager_id string")
+    got = [(r.entry_id, r.category) for r in int_entries_enriched(entries, boards).collect()]
+    assert len(got) == 4 and set(got) == set(rows)
+
+
 def test_subscription_transitions_and_revenue(graph):
     got = {r.subscription_id: (r.mrr_amount, r.transition_type) for r in graph.fct_subscriptions.collect()}
     assert got == {
