@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.llm.alignment import align
 from tallyboard.llm.bpe import encode_documents
 from tallyboard.llm.hmm import score_documents
 from tallyboard.llm.mixing import mix
@@ -88,3 +89,9 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere in strings of 200 bytes, and a digest of what is left."""
     left = without_repeats(_table(spark, folder, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary in TOKENIZER_DIR cut every document, and how usual their links are."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    return align(_table(spark, folder, "documents"), f"{vocabularies}/byte_bpe_50k.json", f"{vocabularies}/piece_bpe_32k.model")
