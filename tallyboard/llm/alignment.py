@@ -13,7 +13,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,12 @@ class PieceVocabulary:
         return self._coder.encode(texts, num_threads=1)
 
 
+@lru_cache(1)
+def _vocabularies(byte_vocabulary: str, piece_vocabulary: str) -> tuple[ByteVocabulary, PieceVocabulary]:
+    """Both vocabularies, kept for the later tasks of a worker."""
+    return ByteVocabulary(byte_vocabulary), PieceVocabulary(piece_vocabulary)
+
+
 @dataclass
 class Widths:
     """Token lengths in bytes of both vocabularies."""
@@ -125,7 +131,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(name_a: str, name_b: str, widths: Widths) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = ByteVocabulary(SparkFiles.get(name_a)), PieceVocabulary(SparkFiles.get(name_b))
+        a, b = _vocabularies(SparkFiles.get(name_a), SparkFiles.get(name_b))
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
@@ -259,6 +265,7 @@ class Counts:
         return np.where(self.pair_at[number] == pairs, self.counts[number], 0)
 
 
+@lru_cache(2)
 def _names(size: int, marks: str) -> np.ndarray:
     """Every id in decimal followed by either of two marks."""
     return np.array([[f"{i}{m}".encode() for m in marks] for i in range(size)])
@@ -316,8 +323,8 @@ def align(documents: DataFrame, byte_vocabulary: str, piece_vocabulary: str, hel
     for path in (byte_vocabulary, piece_vocabulary):
         sc.addFile(path)
     names = [p.rstrip("/").rsplit("/", 1)[-1] for p in (byte_vocabulary, piece_vocabulary)]
-    tokens = ByteVocabulary(SparkFiles.get(names[0])).tokens, PieceVocabulary(SparkFiles.get(names[1])).tokens
-    widths = Widths(*[np.array([len(t) for t in side], np.int64) for side in tokens])
+    both = _vocabularies(*map(SparkFiles.get, names))
+    widths = Widths(*[np.array([len(t) for t in v.tokens], np.int64) for v in both])
 
     key = f"row long, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
