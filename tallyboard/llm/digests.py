@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     return np.clip((_HIGHEST - repeated) * (LEVELS - 1) / _HIGHEST, 0, LEVELS - 1).astype(np.int16)
 
 
-def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _runs(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The texts in turn, about RUN_BYTES at a time."""
     run, size = [], 0
     for text in texts:
@@ -69,6 +68,11 @@ def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield run
 
 
+def _texts(column: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of one text at a time; NULL is empty."""
+    return (text.as_py() or b"" for text in column.cast(pa.binary()))
+
+
 def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All bytes in a row behind a gap, where each text starts, and the places where a whole window of one text starts."""
     sizes = np.array([len(t) for t in texts])
@@ -84,7 +88,7 @@ def level_ranks(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for run in _runs([(t or "").encode() for t in batch["text"].to_pylist()]):
+            for run in _runs(_texts(batch["text"])):
                 data, _, windows = _laid_out(run)
                 total += np.bincount(entropy_levels(data)[windows], minlength=LEVELS)
         yield pa.record_batch([np.arange(LEVELS), total], ["level", "windows"])
@@ -147,10 +151,9 @@ def chains(texts: list[bytes], ranks: np.ndarray) -> list[str]:
 def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     """The fingerprint of a text column; NULL counts as empty. Equal texts have equal fingerprints."""
 
-    @F.pandas_udf("string")
-    def digest(texts: pd.Series) -> pd.Series:
-        runs = _runs([(t or "").encode() for t in texts])
-        return pd.Series([chain for run in runs for chain in chains(run, ranks)], dtype=object)
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([chain for run in _runs(_texts(texts)) for chain in chains(run, ranks)], pa.string())
 
     return digest(text)
 
@@ -186,8 +189,8 @@ def likeness(one: Column, other: Column) -> Column:
     chain counts filters by their features, and the lower mean of both chains holds.
     """
 
-    @F.pandas_udf("double")
-    def compare(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([_alike(a, b) for a, b in zip(ones, others)], dtype=float)
+    @F.arrow_udf("double")
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([_alike(a.as_py(), b.as_py()) for a, b in zip(ones, others)], pa.float64())
 
     return compare(one, other)
