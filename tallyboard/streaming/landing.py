@@ -8,9 +8,10 @@ the last batch. The tag names the stream and the batch, so the replay writes
 nothing twice, and another stream into the same table never takes a batch for
 one of its own.
 
-* Usage events are deduplicated by id in the streaming state store without a
-  watermark, so an event is kept however late it arrives, and a repeated
-  event is dropped however long after its first copy.
+* Usage events are compared with the landed table by id, so an event is kept
+  however late it arrives, and a repeated one is dropped however long after its
+  first copy, by whichever stream. Copies of an event carry the same time, so a
+  batch only looks at data of its own times, and no state grows with the table.
 * Entries are merged by id keeping the row with the latest ``updated_at``.
   Each batch appends what the table lacks as a segment, so a repeated full
   extract writes only its changes. Rows later than the table's stored progress
@@ -34,11 +35,9 @@ from tallyboard.operators.ordering import asc, desc
 from tallyboard.operators.rows import latest_per_key
 from tallyboard.plans.staging import stage, staged_columns
 from tallyboard.sources.files import Files
+from tallyboard.sources.incremental import not_landed
 from tallyboard.sources.store import TableStore
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
     """Names one batch of one stream, by the id Spark keeps in the stream's checkpoint."""
     stream = json.loads(Files(spark).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
@@ -54,14 +53,14 @@ def land_usage_events(
 ) -> StreamingQuery:
     """Start landing staged usage events, each event id once."""
     spark = raw_stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     staged = stage(raw_stream, "stg_usage_events", with_load_stamp=False)
-    unique_events = staged.where(F.col("usage_event_id").isNotNull()).dropDuplicates(["usage_event_id"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append(name, batch, tag=_batch_tag(spark, checkpoint, batch_id))
+        events = batch.where(F.col("usage_event_id").isNotNull()).dropDuplicates(["usage_event_id"])
+        unknown = not_landed(store, name, events, "usage_event_id", "created_at")
+        store.append(name, unknown, tag=_batch_tag(spark, checkpoint, batch_id), track="created_at")
 
-    writer = unique_events.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = staged.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
