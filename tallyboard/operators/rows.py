@@ -1,6 +1,6 @@
-"""Row-selection operators: latest row per key, first event flag, previous row.
+"""Row-selection operators: latest row per key, first event flag, neighbouring rows, row numbers.
 
-All three are built to survive a hot key holding a large share of the rows:
+All are built to survive a hot key holding a large share of the rows:
 
 * ``latest_per_key`` and ``first_event_flag`` are hash aggregates with an
   arg-min over an order struct. Partial aggregation collapses each key per map
@@ -9,6 +9,7 @@ All three are built to survive a hot key holding a large share of the rows:
   default one per day of the leading order column). A window runs inside each
   (key, segment); the last row of each segment is found by an aggregate and
   handed to the next segment of the key, so no task has to sort a whole hot key.
+  ``next_row`` and ``numbered`` work the same way.
 """
 
 from __future__ import annotations
@@ -63,13 +64,32 @@ def first_event_flag(
     return keyed.join(firsts, keys, "left").withColumn(flag, is_first).drop("_first_id", *keys)
 
 
+def _neighbour(df: DataFrame, key: str, order: list[Term], carry: list[str], prefix: str, segment: Column | None, after: bool):
+    if order[0].descending:
+        raise ValueError("neighbouring rows are found in segments of the leading order column, which must ascend")
+    seg = segment if segment is not None else F.to_date(F.col(order[0].column))
+    carried = F.struct(*[F.col(c).alias(c) for c in carry])
+    base = df.withColumn("_seg", seg)
+    step, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+
+    in_segment = Window.partitionBy(key, "_seg").orderBy(*window_order(order))
+    d = base.withColumn("_near_in", step(carried).over(in_segment))
+
+    at_edge = base.groupBy(key, "_seg").agg(edge(carried, sort_key(order, _dtypes(df))).alias("_edge"))
+    by_segment = Window.partitionBy(key).orderBy(F.col("_seg").asc_nulls_last())
+    across = at_edge.withColumn("_near_seg", step("_edge").over(by_segment)).select(key, "_seg", "_near_seg")
+    d, keys = _plain_keys(d, [key, "_seg"])
+    across, _ = _plain_keys(across, [key, "_seg"])
+    near = F.coalesce(F.col("_near_in"), F.col("_near_seg"))
+    return d.join(across.groupBy(*keys).agg(F.first("_near_seg").alias("_near_seg")), keys, "left").select(
+        *df.columns,
+        *[near[c].alias(prefix + c) for c in carry],
+        near.isNotNull().alias(f"has_{prefix}row"),
+    )
+
+
 def previous_row(
-    df: DataFrame,
-    key: str,
-    order: list[Term],
-    carry: list[str],
-    prefix: str = "prev_",
-    segment: Column | None = None,
+    df: DataFrame, key: str, order: list[Term], carry: list[str], prefix: str = "prev_", segment: Column | None = None
 ) -> DataFrame:
     """Attach ``prefix + c`` for each ``carry`` column: its value on the row just before.
 
@@ -78,27 +98,30 @@ def previous_row(
     false on the first row of a key. ``segment`` must be non-decreasing along
     the order; it defaults to the date of the first order column.
     """
-    if order[0].descending:
-        raise ValueError("previous_row segments by the leading order column, which must ascend")
-    seg = segment if segment is not None else F.to_date(F.col(order[0].column))
-    carried = F.struct(*[F.col(c).alias(c) for c in carry])
-    base = df.withColumn("_seg", seg)
+    return _neighbour(df, key, order, carry, prefix, segment, after=False)
 
-    in_segment = Window.partitionBy(key, "_seg").orderBy(*window_order(order))
-    d = base.withColumn("_prev_in", F.lag(carried).over(in_segment))
 
-    seg_last = base.groupBy(key, "_seg").agg(
-        F.max_by(carried, sort_key(order, _dtypes(df))).alias("_last")
-    )
-    by_segment = Window.partitionBy(key).orderBy(F.col("_seg").asc_nulls_last())
-    seg_prev = seg_last.withColumn("_prev_seg", F.lag("_last").over(by_segment)).select(
-        F.col(key), F.col("_seg"), F.col("_prev_seg")
-    )
-    d, keys = _plain_keys(d, [key, "_seg"])
-    last, _ = _plain_keys(seg_prev, [key, "_seg"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
-    return d.join(last.groupBy(*keys).agg(F.first("_prev_seg").alias("_prev_seg")), keys, "left").select(
-        *df.columns,
-        *[prev[c].alias(prefix + c) for c in carry],
-        prev.isNotNull().alias(f"has_{prefix}row"),
+def next_row(
+    df: DataFrame, key: str, order: list[Term], carry: list[str], prefix: str = "next_", segment: Column | None = None
+) -> DataFrame:
+    """Like ``previous_row``, for the row just after."""
+    return _neighbour(df, key, order, carry, prefix, segment, after=True)
+
+
+def numbered(df: DataFrame, key: list[str], order: list[Term], name: str, segment: Column | None = None) -> DataFrame:
+    """Add ``name``: the row's place from 1 within its ``key`` by ``order``, NULLs last.
+
+    Rows are numbered inside segments, and each segment starts where the counts of the earlier ones end.
+    """
+    seg = segment if segment is not None else F.to_date(F.col(order[0].column))
+    base, keys = _plain_keys(df.withColumn("_seg", seg), [*key, "_seg"])
+    groups = keys[:-1]
+    inside = Window.partitionBy(*keys).orderBy(*window_order(order))
+    earlier = Window.partitionBy(*groups).orderBy(F.col("_seg").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = base.groupBy(*keys).agg(F.count("*").alias("_rows"), F.first("_seg").alias("_seg"))
+    before = sizes.select(*keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        base.withColumn("_inside", F.row_number().over(inside))
+        .join(before, keys)
+        .select(*df.columns, (F.col("_before") + F.col("_inside")).alias(name))
     )

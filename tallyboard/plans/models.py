@@ -136,8 +136,12 @@ def int_subscriptions_current(subscriptions: DataFrame, prices: DataFrame) -> Da
     )
 
 
-def fct_subscriptions(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every subscription row, priced and classified against the user's previous row.
+SUBSCRIPTION_ORDER = [asc("created_at"), asc("updated_at"), asc("subscription_id")]
+LAPSED = ("canceled", "expired")
+
+
+def subscription_steps(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every subscription row, priced and classified, with its times and the previous row's plan and status.
 
     Previous row: same user_id (NULL is one group), by created_at, updated_at,
     subscription_id ascending with NULLs last. First match wins: no previous
@@ -159,24 +163,27 @@ def fct_subscriptions(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
     with_prev = previous_row(
         s,
         key="user_id",
-        order=[asc("created_at"), asc("updated_at"), asc("subscription_id")],
-        carry=["status", "_rank"],
+        order=SUBSCRIPTION_ORDER,
+        carry=["plan", "status", "_rank"],
     )
-    ended = ("canceled", "expired")
     transition = (
         F.when(~F.col("has_prev_row"), F.lit("new"))
         .when(
-            F.col("status").isin(*ended)
+            F.col("status").isin(*LAPSED)
             & F.col("prev_status").isNotNull()
-            & ~F.col("prev_status").isin(*ended),
+            & ~F.col("prev_status").isin(*LAPSED),
             F.lit("churn"),
         )
         .when(F.col("_rank") > F.col("prev__rank"), F.lit("upgrade"))
         .when(F.col("_rank") < F.col("prev__rank"), F.lit("downgrade"))
         .otherwise(F.lit("unchanged"))
     )
-    priced = _priced(with_prev, prices)
-    return priced.select(
+    return _priced(with_prev, prices).withColumn("transition_type", transition)
+
+
+def fct_subscriptions(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
+    """The subscription fact table: every subscription row with its revenue and transition."""
+    return subscription_steps(subscriptions, prices).select(
         "subscription_id",
         "user_id",
         "plan",
@@ -185,7 +192,7 @@ def fct_subscriptions(subscriptions: DataFrame, prices: DataFrame) -> DataFrame:
         "is_complimentary",
         "current_period_end",
         "mrr_amount",
-        transition.alias("transition_type"),
+        "transition_type",
     )
 
 

@@ -11,6 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.operators.as_of import as_of
+from tallyboard.operators.ordering import asc
+from tallyboard.operators.rows import numbered
+from tallyboard.plans import revenue, teams
+from tallyboard.plans.models import subscription_steps
 from tallyboard.session import configure
 from tallyboard.sources.raw import read_table
 from tallyboard.plans.graph import DEFAULT_AS_OF, ModelGraph
@@ -296,6 +301,73 @@ def announcement_engagement(spark, folder):
     )
 
 
+def support_load(spark, folder):
+    """Support requests by week, type and whether the requester pays now; unknown requesters do not."""
+    g = graph(spark, folder)
+    requests = g.model("stg_support_requests").groupBy("user_id", F.to_date(F.date_trunc("week", "created_at")).alias("week"), "request_type")
+    paying = g.int_subscriptions_current.select("user_id", "is_paying")
+    counts = requests.agg(F.count("*").alias("requests")).join(paying, "user_id", "left")
+    return counts.groupBy("week", "request_type", F.coalesce("is_paying", F.lit(False)).alias("is_paying")).agg(F.sum("requests").alias("requests"))
+
+
+def usage_quota_ledger(spark, folder):
+    """Every usage event with its place in the user's quarter for that feature, and the plan in force."""
+    g = graph(spark, folder)
+    events = g.model("stg_usage_events").select("usage_event_id", "user_id", "feature", "created_at").distinct()
+    events = events.withColumn("quarter", F.trunc("created_at", "quarter"))
+    order = [asc("created_at"), asc("usage_event_id")]
+    placed = numbered(events, ["user_id", "feature", "quarter"], order, "used_in_quarter")
+    plans = g.model("stg_subscriptions").select("user_id", F.col("created_at").alias("since"), "updated_at", "subscription_id", "plan")
+    ledger = as_of(placed, plans, "user_id", "created_at", ["since", "updated_at", "subscription_id"], ["plan"])
+    return ledger.withColumn("plan", F.coalesce("plan", F.lit("free")))
+
+
+# -- revenue over time -------------------------------------------------------------
+def _steps(spark, folder):
+    g = graph(spark, folder)
+    return subscription_steps(g.model("stg_subscriptions"), g.plan_pricing)
+
+
+def subscription_lifecycle(spark, folder):
+    """Each user's plan stages with the transition that began them and their length in days."""
+    return revenue.subscription_lifecycle(_steps(spark, folder), DEFAULT_AS_OF)
+
+
+def mrr_movements(spark, folder):
+    """Recurring revenue of every month from opening to closing balance."""
+    return revenue.mrr_movements(_steps(spark, folder))
+
+
+def subscriber_retention(spark, folder):
+    """How many users and how much revenue remain of each month's new payers."""
+    return revenue.subscriber_retention(_steps(spark, folder))
+
+
+def billed_revenue_reconciliation(spark, folder):
+    """Recurring revenue of each subscription against its payments."""
+    g = graph(spark, folder)
+    return revenue.billed_revenue_reconciliation(g.fct_subscriptions, read_table(spark, folder, "payments"), DEFAULT_AS_OF)
+
+
+# -- managers over time --------------------------------------------------------------
+def manager_health_history(spark, folder):
+    """Every manager's health band on every day since sign-up."""
+    g = graph(spark, folder)
+    return teams.manager_health_history(g.model("stg_users"), g.int_entries_enriched)
+
+
+def manager_metric_trends(spark, folder):
+    """Every manager's monthly metrics with the month and the year before."""
+    g = graph(spark, folder)
+    return teams.manager_metric_trends(g.model("stg_users"), g.fct_entries)
+
+
+def activation_funnel(spark, folder):
+    """How far each month's new managers got, and how long activation took."""
+    g = graph(spark, folder)
+    return teams.activation_funnel(g.dim_managers, g.model("stg_boards"), g.int_entries_enriched)
+
+
 # -- data checks -----------------------------------------------------------------
 def check_unique(spark, folder):
     """Entry ids that occur in more than one staged row."""

@@ -71,6 +71,16 @@ DEPENDS: dict[str, list[str]] = {
     "mrr_by_month": _SUBS,
     "feature_usage_by_plan": ["stg_usage_events", "int_subscriptions_current"],
     "announcement_engagement": ["stg_announcements", "stg_announcement_reactions"],
+    "support_load": ["stg_support_requests", "int_subscriptions_current"],
+    "subscription_lifecycle": ["stg_subscriptions", "fct_subscriptions"],
+    "user_revenue": ["stg_subscriptions", "fct_subscriptions"],
+    "mrr_movements": ["user_revenue"],
+    "subscriber_retention": ["user_revenue"],
+    "billed_revenue_reconciliation": _SUBS,
+    "manager_health_history": ["stg_users", "int_entries_enriched"],
+    "manager_metric_trends": ["stg_users", "fct_entries"],
+    "activation_funnel": ["dim_managers", "stg_boards", "int_entries_enriched"],
+    "usage_quota_ledger": ["stg_usage_events", "stg_subscriptions"],
     "check_unique": ["stg_entries"],
     "check_not_null": ["stg_boards"],
     "check_accepted_values": ["stg_subscriptions"],

@@ -1,7 +1,7 @@
 SELECT m.manager_id, m.last_entry_at,
     (
         SELECT COUNT(*) FROM int_entries_enriched AS e
-        WHERE e.manager_id = m.manager_id AND NOT e.is_self_entry AND e.entry_date BETWEEN DATE '2026-12-02' AND DATE '9999-12-31'
+        WHERE e.manager_id = m.manager_id AND NOT e.is_self_entry AND e.entry_date >= DATE '2026-12-02'
     ) AS entries_30d,
     m.team_size, m.current_plan,
     CAST(DATE '2027-01-01' - m.last_entry_at AS INTEGER) AS days_since_last_entry,

@@ -21,6 +21,7 @@ RAW_TABLES = [
     "support_requests",
     "usage_events",
     "users_next",
+    "payments",
 ]
 
 
