@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.tables import keys_referencing, keys_where, new_rows, snapshot, upsert, without_keys
 from tallyboard.plans.checks import run_suite, source_freshness
-from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, MART_MODELS, ModelGraph
-from tallyboard.plans.staging import SOURCE_OF, stage, staged_columns
+from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, ModelGraph
+from tallyboard.plans.staging import LOADED_AT, SOURCE_OF, stage, staged_columns, staging_sql
 from tallyboard.session import configure, run_folder
-from tallyboard.sources.catalog import Warehouse, schema_name
 from tallyboard.sources.ingest import AUDIT_SCHEMA, ingest, landed_counts, reconcile
 from tallyboard.sources.raw import SOURCE_TABLES, read_table, to_raw
+from tallyboard.sources.release import Releases, schema_name
 from tallyboard.sources.store import TableStore
 
 DAILY_AS_OF = dt.date(2027, 1, 1)
@@ -152,74 +152,97 @@ def row_count_reconciliation(spark, folder, root: str | None = None):
 
 
 # -- building and publishing ---------------------------------------------------
-PUBLISHED = BUILD_ORDER + ["plan_pricing"]
+PUBLISHED = ["plan_pricing"] + BUILD_ORDER
 
 
-def publish_models(
-    graph: ModelGraph, warehouse: Warehouse, target: str, default_schema: str = "analytics"
-) -> dict[str, DataFrame]:
-    """Publish every model in dependency order, each on the stored rows of those before it.
+def build_models(graph: ModelGraph, releases: Releases, release: str) -> dict[str, DataFrame]:
+    """Build every model in dependency order for ``release``, each on the stored rows of those before it.
 
-    Marts are read back from their tables. The enriched entries are a view, but
-    most marts and checks need them, so a build computes them once and keeps them.
+    Staging models stay projections of the raw tables. All others are stored,
+    intermediate ones too: most marts and checks need them.
     """
-    published: dict[str, DataFrame] = {}
-    for model in ["plan_pricing"] + BUILD_ORDER:
-        schema = schema_name(LAYER_OF[model], target, default_schema)
-        published[model] = warehouse.publish(graph.model(model), model, schema, KIND_OF[model])
-        if model == "int_entries_enriched":
-            warehouse.store.refresh(f"build/{model}", published[model], allow_empty=True)
-            published[model] = warehouse.store.read(f"build/{model}")
-        if model in MART_MODELS or model == "int_entries_enriched":
-            graph.reuse(model, published[model])
-    return published
+    built: dict[str, DataFrame] = {}
+    for model in PUBLISHED:
+        built[model] = graph.model(model)
+        if model not in SOURCE_OF:
+            built[model] = releases.write(release, model, built[model])
+            graph.reuse(model, built[model])
+    return built
 
 
-def materialize_models(spark, folder, root: str | None = None):
-    """Publish all models for the dev and prod targets; one row per (target, model)."""
-    base = _root(spark, "materialize", root)
-    rows = []
-    for target in ("dev", "prod"):
-        g = ModelGraph(spark, {n: read_table(spark, folder, n) for n in SOURCE_OF.values()})
-        publish_models(g, Warehouse(spark, f"{base}/{target}"), target)
-        for model in PUBLISHED:
-            rows.append((target, model, schema_name(LAYER_OF[model], target, "analytics"), KIND_OF[model]))
-    return spark.createDataFrame(rows, "target string, model string, schema_name string, kind string")
+def publish(
+    releases: Releases, release: str, raw: dict[str, DataFrame], relations: dict[str, str], target: str, default_schema: str = "analytics"
+) -> None:
+    """Make ``release`` current and let every model's lasting view, under its schema, follow it.
 
+    ``relations`` gives the SQL by which staging views read the raw tables.
+    """
+    releases.switch(release)
+    for model in PUBLISHED:
+        source = SOURCE_OF.get(model)
+        query = staging_sql(model, relations[source], LOADED_AT in raw[source].columns) if source else f"SELECT * FROM {releases.relation(model)}"
+        releases.define(schema_name(LAYER_OF[model], target, default_schema), model, query)
 
-class _Published:
-    """Models for checks: marts from their tables, views from their plans."""
 
-    def __init__(self, graph: ModelGraph, published: dict[str, DataFrame]):
-        self.graph, self.published = graph, published
+def _folder_relations(folder: str) -> dict[str, str]:
+    return {n: f"parquet.`{folder.rstrip('/')}/{n}.parquet`" for n in SOURCE_OF.values()}
 
-    def __call__(self, name: str) -> DataFrame:
-        return self.published.get(name) if name in self.published else self.graph.model(name)
 
+def _build_folder(spark, folder: str, base: str, target: str) -> dict[str, DataFrame]:
+    """Build and publish every model from a folder of raw tables."""
+    raw = {n: read_table(spark, folder, n) for n in SOURCE_OF.values()}
+    releases, release = Releases(spark, f"{base}/{target}"), Releases.new()
+    built = build_models(ModelGraph(spark, raw, as_of=DAILY_AS_OF), releases, release)
+    publish(releases, release, raw, _folder_relations(folder), target)
+    return built
 
-def build(spark, raw: dict[str, DataFrame], warehouse: Warehouse, target: str, as_of=DAILY_AS_OF):
-    graph = ModelGraph(spark, raw, as_of=as_of)
-    published = publish_models(graph, warehouse, target)
-    return graph, published
+
+def materialize_models(spark, folder, root: str | None = None):
+    """Publish all models for the dev and prod targets; one row per (target, model)."""
+    base = _root(spark, "materialize", root)
+    rows = []
+    for target in ("dev", "prod"):
+        _build_folder(spark, folder, base, target)
+        rows += [(target, model, schema_name(LAYER_OF[model], target, "analytics"), KIND_OF[model]) for model in PUBLISHED]
+    return spark.createDataFrame(rows, "target string, model string, schema_name string, kind string")
 
 
 def transform_build(spark, folder, root: str | None = None, target: str = "dev"):
     """Build and publish every model, run the checks, report ``model, row_count``."""
     base = _root(spark, "transform_build", root)
-    graph, published = build(spark, {n: read_table(spark, folder, n) for n in SOURCE_OF.values()},
-                             Warehouse(spark, f"{base}/warehouse"), target)
-    results = run_suite(_Published(graph, published))
-    TableStore(spark, f"{base}/checks").append("check_results", results)
-    counts = [(m, published[m].count()) for m in BUILD_ORDER]
-    return spark.createDataFrame(counts, "model string, row_count bigint")
+    built = _build_folder(spark, folder, base, target)
+    TableStore(spark, f"{base}/checks").append("check_results", run_suite(built.__getitem__))
+    return spark.createDataFrame([(m, built[m].count()) for m in BUILD_ORDER], "model string, row_count bigint")
+
+
+def gated_release(spark, folder, root: str | None = None, target: str = "prod", as_of: dt.date = DAILY_AS_OF, required: list[str] | None = None):
+    """Build everything apart from what readers see, and switch them over only if the checks pass.
+
+    The raw tables, models and check results of the release are stored side by
+    side; a failing or broken build leaves the current release untouched.
+    ``required`` limits the checks that have to pass to those of some models.
+    Returns every check with its failures and whether the release went out.
+    """
+    releases, release = Releases(spark, f"{_root(spark, 'release', root)}/{target}"), Releases.new()
+    stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    raw = {
+        n: releases.write(release, f"raw/{n}", to_raw(read_table(spark, folder, n)).withColumn(LOADED_AT, stamp)) for n in SOURCE_OF.values()
+    }
+    built = build_models(ModelGraph(spark, raw, as_of=as_of), releases, release)
+    results = releases.write(release, "check_results", run_suite(built.__getitem__))
+    blocking = results.where("failures > 0")
+    if required is not None:
+        blocking = blocking.where(F.col("model").isin(required))
+    passed = blocking.isEmpty()
+    if passed:
+        publish(releases, release, raw, {n: releases.relation(f"raw/{n}") for n in raw}, target)
+    return results.withColumn("released", F.lit(passed))
 
 
 def check_suite(spark, folder, root: str | None = None):
     """Every declared check over freshly published models."""
     base = _root(spark, "check_suite", root)
-    graph, published = build(spark, {n: read_table(spark, folder, n) for n in SOURCE_OF.values()},
-                             Warehouse(spark, f"{base}/warehouse"), "dev")
-    return run_suite(_Published(graph, published))
+    return run_suite(_build_folder(spark, folder, base, "dev").__getitem__)
 
 
 def replace_date(store: TableStore, name: str, rows: DataFrame, run_date: dt.date) -> None:
@@ -245,14 +268,20 @@ def daily_refresh(spark, folder, root: str | None = None, as_of: dt.date = DAILY
         n: to_raw(read_table(spark, folder, n)).limit(0).withColumn("_loaded_at", F.lit("")) if df is None else df
         for n, df in landed.items()
     }
-    graph, published = build(spark, landed, Warehouse(spark, f"{base}/warehouse"), target, as_of=as_of)
+    releases, release = Releases(spark, f"{base}/{target}"), Releases.new()
+    built = build_models(ModelGraph(spark, landed, as_of=as_of), releases, release)
+    for n in landed:
+        if not raw.exists(n):
+            releases.write(release, f"raw/{n}", landed[n])
+    relations = {n: raw.relation(n) if raw.exists(n) else releases.relation(f"raw/{n}") for n in landed}
+    publish(releases, release, landed, relations, target)
     state = TableStore(spark, f"{base}/state")
     update_history(state, stage(landed["users"], "stg_users", with_load_stamp=False))
-    replace_date(state, "check_results", run_suite(_Published(graph, published)), as_of)
-    staged = {m: graph.model(m) for m in SOURCE_OF}
+    replace_date(state, "check_results", run_suite(built.__getitem__), as_of)
+    staged = {m: built[m] for m in SOURCE_OF}
     as_of_instant = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
     replace_date(state, "source_freshness", source_freshness(staged, as_of_instant), as_of)
-    return published["mart_manager_health"]
+    return built["mart_manager_health"]
 
 
 # -- incremental landing ---------------------------------------------------------

@@ -147,6 +147,13 @@ def stage(raw: DataFrame, model: str, loaded_at: Column | None = None, with_load
     return raw.select(*cols)
 
 
+def staging_sql(model: str, relation: str, stamped: bool) -> str:
+    """The same projection as SQL over ``relation``, for a lasting view; ``stamped`` raw rows carry their load instant."""
+    columns = [f"CAST(`{src}` AS {kind}) AS `{dst}`" for src, dst, kind in SPECS[model]]
+    stamp = f"CAST({LOADED_AT} AS timestamp)" if stamped else "current_timestamp()"
+    return f"SELECT {', '.join(columns)}, {stamp} AS {LOADED_AT} FROM {relation}"
+
+
 def staged_columns(model: str) -> list[str]:
     """Staged column names of ``model`` without the load stamp."""
     return [dst for _, dst, _ in SPECS[model]]

@@ -109,6 +109,10 @@ class TableStore:
             return self.spark.read.parquet(self._folder(name, next(iter(state["segments"])))).limit(0)
         return reduce(DataFrame.unionByName, parts)
 
+    def relation(self, name: str) -> str:
+        """SQL for the rows of a fully refreshed table as of its latest commit."""
+        return "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{self._folder(name, s)}`" for s in self.segment_rows(name)) + ")"
+
     # -- writes -------------------------------------------------------------
     def _write_aside(self, name: str, df: DataFrame, tag: str = "s") -> tuple[str, int]:
         segment = f"{tag}-{uuid.uuid4().hex}"

@@ -308,9 +308,8 @@ def test_build_publishes_every_model_from_stored_ones(spark, sf0001):
     assert len(built) == 18
     for model in ("stg_entries", "int_entries_enriched", "dim_managers", "fct_entries", "mart_manager_health"):
         assert built[model] == getattr(queries, model)(spark, sf0001).count()
-    marts = TableStore(spark, f"{root}/warehouse/tables")
     for model in ("dim_managers", "fct_entries", "mart_manager_health"):
-        assert rows_of(marts.read(f"dev_marts/{model}")) == rows_of(getattr(queries, model)(spark, sf0001))
+        assert rows_of(spark.table(f"dev_marts.{model}")) == rows_of(getattr(queries, model)(spark, sf0001))
     assert TableStore(spark, f"{root}/checks").read("check_results").count() == 95
 
 
