@@ -55,13 +55,21 @@ class Hmm:
         return Hmm(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
 
 
-def _packed(sequences: list[np.ndarray], rows: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sequences of like length side by side: their numbers, their classes by (step, sequence), their lengths."""
+def _packed(sequences: list[np.ndarray], window: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sequences of like length side by side: their numbers, their classes by (step, sequence), their lengths.
+
+    The longer they are, the fewer lie side by side, so that neither the classes
+    nor the states of ``window`` steps take more room for long sequences.
+    """
     order = np.argsort([-len(s) for s in sequences], kind="stable")
-    for i in range(0, len(order), rows):
+    i = 0
+    while i < len(order):
+        longest = max(len(sequences[order[i]]), 1)
+        rows = max(min((1 << 19) // min(longest, window), (1 << 23) // longest), 1)
         part = order[i : i + rows]
+        i += rows
         sizes = np.array([len(sequences[k]) for k in part])
-        grid = np.zeros((sizes[0], len(part)), np.int64)
+        grid = np.zeros((sizes[0], len(part)), np.uint16)
         for column, k in enumerate(part):
             grid[: sizes[column], column] = sequences[k]
         yield part, grid, sizes
@@ -93,7 +101,7 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 1024)
     # A product with ones adds up many short rows faster than sum().
     ones = np.ones(states)
     starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((classes, states))
-    for _, grid, sizes in _packed(sequences):
+    for _, grid, sizes in _packed(sequences, window):
         alive = np.searchsorted(-sizes, -np.arange(len(grid)), side="left")
 
         def follow(first: int, state: np.ndarray, grid: np.ndarray = grid, alive: np.ndarray = alive) -> tuple[np.ndarray, ...]:
@@ -123,8 +131,8 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray], window: int = 1024)
                 forward[t, :n] *= backward[:n]
             part = grid[first : first + window, : forward.shape[1]]
             seen = np.arange(first, first + len(part))[:, None] < sizes[None, : forward.shape[1]]
-            for k in range(states):
-                emits[:, k] += np.bincount(part[seen], forward[:, :, k][seen], classes)
+            cells = part[seen].astype(np.int64)[:, None] * states + np.arange(states)
+            emits += np.bincount(cells.ravel(), forward[seen].ravel(), emits.size).reshape(emits.shape)
         starts += forward[0].sum(0)
     return np.concatenate([starts, moves.ravel(), emits.ravel()])
 
@@ -149,23 +157,31 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(s, "<u2") for s in column.to_pylist()]
 
 
-def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int) -> Hmm:
-    """Re-estimate ``passes`` times from all documents, each in full, so that rare kinds of text can get states too."""
+def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int, parts: int = 1) -> Hmm:
+    """Re-estimate from all documents, each in full, so that rare kinds of text can get states too.
+
+    In each of ``passes`` every document is counted once. The model is estimated
+    anew after every one of ``parts`` of them, from the latest counts of all parts,
+    so it gets as far as with many more passes that estimate once.
+    """
     states = len(model.start)
-    for _ in range(passes):
+    size = states * (1 + states + len(share))
+    counts = np.zeros((parts, size))
+    for step in range(passes * parts):
 
         def gather(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(states * (1 + states + len(share)))
+            total = np.zeros(size)
             for batch in batches:
                 total += expected_counts(model, _sequences(batch.column(0)))
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
 
-        summed = encoded.select("classes").mapInArrow(gather, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
-        counts = np.zeros(states * (1 + states + len(share)))
+        part = encoded.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == step % parts)
+        summed = part.select("classes").mapInArrow(gather, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+        counts[step % parts] = 0
         for cell, n in summed.collect():
-            counts[cell] = n
-        model = Hmm.estimated(counts, states, share)
+            counts[step % parts, cell] = n
+        model = Hmm.estimated(counts.sum(0), states, share)
     return model
 
 
@@ -176,7 +192,8 @@ def score_documents(
     own: int = 4000,
     shared: int = 2000,
     head: int = 500_000,
-    passes: int = 28,
+    passes: int = 5,
+    parts: int = 4,
     seed: int = 5,
 ) -> DataFrame:
     """Log10 probability of every whole text under the model and under unigram counts.
@@ -262,7 +279,7 @@ def score_documents(
             F.sum(F.when(F.col("c").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
         )
     )
-    model = _train(encoded.where("training"), Hmm.seeded(states, share, seed), share, passes)
+    model = _train(encoded.where("training"), Hmm.seeded(states, share, seed), share, passes, parts)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ are merged and ranked by their true distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -47,8 +48,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """id and v of the rows that can be compared: no NULL, non-finite or missing parts, not all zero.
 
-    Of vectors of different lengths the most frequent length takes part; rows
-    that repeat an id count once; rows without an id are left out.
+    Rows that repeat an id count once; rows without an id are left out.
     """
 
     def finite(x: Column) -> Column:
@@ -56,9 +56,7 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
     v = F.col(vector)
     good = vectors.where(F.col(key).isNotNull() & v.isNotNull() & F.forall(v, finite) & F.exists(v, lambda x: x != 0))
-    good = good.select(F.col(key).alias("id"), v.alias("v"))
-    length = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return good.where(F.size("v") == (length["n"] if length else 0)).dropDuplicates(["id"])
+    return good.select(F.col(key).alias("id"), v.alias("v")).dropDuplicates(["id"])
 
 
 def _closest(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -100,8 +98,19 @@ def nearest(
     sample of at most ``sample`` vectors. A window holds ``share`` of all rows,
     at least ``least`` on either side of the query, so small tables are searched
     whole. Windows are compared in blocks of at most ``piece`` rows and queries.
+    Vectors of different lengths have no distance: each length is searched by itself.
     """
     rows = stored(usable(vectors, key, vector), "vectors")
+    queries = vectors.where(is_query).select(F.col(key).alias("id")).distinct()
+    lengths = sorted(r["n"] for r in rows.select(F.size("v").alias("n")).distinct().collect())
+    alike = [rows.where(F.size("v") == n) for n in lengths] or [rows]
+    return reduce(DataFrame.union, [_search(r, queries, k, curves, share, least, sample, piece, seed) for r in alike])
+
+
+def _search(
+    rows: DataFrame, queries: DataFrame, k: int, curves: int, share: float, least: int, sample: int, piece: int, seed: int
+) -> DataFrame:
+    """``nearest`` among ``rows`` of one length, for those that ``queries`` lists."""
     n = rows.count()
     chosen = F.broadcast(rows.select("id").orderBy(F.xxhash64("id"), "id").limit(sample))
     fitted = np.array([r["v"] for r in rows.join(chosen, "id").orderBy("id").select("v").collect()], float)
@@ -126,8 +135,7 @@ def nearest(
     blocks = 32
     half = max(int(share * n / 2), least)
     ordered = stored(running_total(keyed, "one", ["key", "id"], ["curve"], "place").select("id", "curve", "place"), "places")
-    chosen = vectors.where(is_query).select(F.col(key).alias("id")).distinct()
-    asked = rows.join(chosen, "id")
+    asked = rows.join(queries, "id")
     q = asked.count()
     # Blocks too large for one task are dealt out in pieces, of rows and of queries alike.
     row_pieces, query_pieces = n // blocks // piece + 1, q // piece + 1

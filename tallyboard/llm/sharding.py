@@ -6,7 +6,7 @@ one or more of them can skip most files by their minimum and maximum values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm.hilbert import curve_index
@@ -39,6 +39,11 @@ def curve_positions(df: DataFrame, dims: list[str], bits: int = 6) -> DataFrame:
     return df.join(placed, same_key(df, placed, dims), "left").select(*[df[c] for c in df.columns], placed["curve"])
 
 
+def first_rank(rows: int, shards: int) -> Column:
+    """The rank of the first row in a row's ``shard``, when ``rows`` are cut into equal runs."""
+    return F.expr(f"(bigint(shard) * {rows} + {shards - 1}) div {shards}")
+
+
 def cut_shards(df: DataFrame, order: list[str], shards: int) -> DataFrame:
     """Add ``shard`` and ``slot``: equal runs of the rows in ``order``, and the place in the run.
 
@@ -47,10 +52,9 @@ def cut_shards(df: DataFrame, order: list[str], shards: int) -> DataFrame:
     rows = df.count()
     ranked = running_total(df.withColumn("_one", F.lit(1).cast("long")), "_one", order, name="_rank")
     shard = F.expr(f"_rank * {shards} div {max(rows, 1)}")
-    first = F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
     return (
         ranked.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", (F.col("_rank") - first).cast("long"))
+        .withColumn("slot", (F.col("_rank") - first_rank(rows, shards)).cast("long"))
         .drop("_one", "_rank")
     )
 
@@ -79,8 +83,18 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write the documents as one folder per shard, in curve order, ready for pruning."""
-    places = assigned.select("doc_id", "shard", "slot")
-    documents.join(places, "doc_id").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").drop(
-        "slot"
-    ).write.partitionBy("shard").parquet(path)
+    """Write the documents as one folder per shard, in curve order, ready for pruning.
+
+    Rows find their places by doc_id, size and checksum of the text; of rows equal
+    in these, NULL included, each takes one place. A column ``shard`` gives way to the new one.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    key = ["doc_id", "_size", "_crc"]
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
+    rows = documents.drop("shard").withColumns({"_size": F.octet_length(text).cast("long") + 1, "_crc": F.crc32(text)})
+    places = assigned.select("doc_id", F.col("size").alias("_size"), F.col("text_crc32").alias("_crc"), "shard", "slot")
+    rows, places = rows.withColumn("_copy", copy), places.withColumn("_copy", copy)
+    placed = rows.join(places, same_key(rows, places, [*key, "_copy"])).select(
+        *[rows[c] for c in documents.columns if c != "shard"], "shard", F.col("slot").alias("_slot")
+    )
+    placed.repartitionByRange("shard", "_slot").sortWithinPartitions("shard", "_slot").drop("_slot").write.partitionBy("shard").parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import re
@@ -16,16 +17,18 @@ _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.I)
 _ID = re.compile(rb"\r\nWARC-Record-ID: *<([^>]*)>", re.I)
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, date: dt.datetime | None = None) -> None:
     """Write page_id, url and html as one resource record each, a file for every partition.
 
+    ``date`` is when the pages were captured, by default now; copies of an archive need the same.
     Files are compressed as a whole; records keep the order of their partition. NULL url or html is written as empty.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
+    captured = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     head = [
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "),
+        F.lit(f">\r\nWARC-Date: {captured:%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "),
         F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\r\n]", " "),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(html).cast("string"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -102,6 +103,16 @@ def test_nearest_vectors(spark):
     assert nearest(df.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=3 if i % 3 else 2).tolist()) for i in range(60)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=4).collect()
+    assert len(found) == 24
+    for query, x in rows[::10]:
+        near = sorted((math.dist(x, y), i) for i, y in rows if i != query and len(y) == len(x))[:4]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for _, i in near]
+
+
 def _path_sums(model, sequence):
     """Probability of a sequence by summing over all state paths."""
     state = model.start * model.emit[sequence[0]]
@@ -176,9 +187,12 @@ def test_archive_round_trip_and_audit(spark, tmp_path):
     pages = [(i, f"http://x/{i}", "<p>\r\n\r\n" + "ä" * (i * 37 % 900)) for i in range(400)] + [(None, None, None), (400, "u\nv", "WARC/1.1")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3, "page_id").sortWithinPartitions("page_id")
     df = df.cache()
-    write_archive(df, str(tmp_path / "one"))
+    day = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
+    write_archive(df, str(tmp_path / "one"), day)
     # One letter of some made-up pages changes in the copy.
-    write_archive(df.withColumn("html", F.when(F.col("page_id") % 50 == 7, F.concat(F.lit("#"), F.substring("html", 2, 9999))).otherwise(F.col("html"))), str(tmp_path / "two"))
+    write_archive(df.withColumn("html", F.when(F.col("page_id") % 50 == 7, F.concat(F.lit("#"), F.substring("html", 2, 9999))).otherwise(F.col("html"))), str(tmp_path / "two"), day)
+    records = spark.read.text(str(tmp_path / "one"), lineSep="\r\n")
+    assert records.where("value = 'WARC-Date: 2026-01-02T03:04:05Z'").count() == len(pages)
     one, two = read_archive(spark, str(tmp_path / "one")), read_archive(spark, str(tmp_path / "two"))
     assert one.count() == len(pages)
     found = audit(one, two, span=1 << 10).collect()

@@ -14,7 +14,7 @@ from tallyboard.llm.mixing import apportion, mix, mixed_documents, targets
 from tallyboard.llm.nearest import hilbert_keys
 from tallyboard.llm.recipes import chunks, drop_equal_texts, equal_texts
 from tallyboard.llm.repeats import without_repeats
-from tallyboard.llm.sharding import shard_documents, write_shards
+from tallyboard.llm.sharding import first_rank, shard_documents, write_shards
 from tallyboard.llm.simhash import drop_near_duplicates, fingerprint, fingerprints, linked, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, size string, kept string"
@@ -70,6 +70,19 @@ def test_shards_are_equal_runs(spark, texts, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().count() == 7
 
 
+def test_written_shards_keep_missing_and_repeated_ids(spark, tmp_path):
+    docs = table(spark, ["a", "b", "b", None, "c"], [None, 1, 1, 2, None])
+    write_shards(docs, shard_documents(docs, shards=2), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter((r.doc_id, r.text) for r in written.collect()) == Counter((r.doc_id, r.text) for r in docs.collect())
+    assert {r.shard for r in written.collect()} == {0, 1}
+
+
+def test_slots_of_very_large_tables(spark):
+    last = spark.sql("SELECT 15 AS shard").select(first_rank(3_000_000_000, 16)).first()[0]
+    assert last == 2_812_500_000
+
+
 def test_apportionment_gives_highest_quotients():
     rng = random.Random(2)
     for _ in range(30):
