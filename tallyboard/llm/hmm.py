@@ -167,6 +167,8 @@ def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int, parts
     states = len(model.start)
     size = states * (1 + states + len(share))
     counts = np.zeros((parts, size))
+    # Tasks get as many texts as when all are counted at once: the more lie side by side, the less each step costs.
+    tasks = max(len(encoded.inputFiles()) // parts, 1)
     for step in range(passes * parts):
 
         def gather(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
@@ -177,7 +179,7 @@ def _train(encoded: DataFrame, model: Hmm, share: np.ndarray, passes: int, parts
             yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], ["cell", "n"])
 
         part = encoded.where(F.pmod(F.xxhash64("row"), F.lit(parts)) == step % parts)
-        summed = part.select("classes").mapInArrow(gather, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
+        summed = part.select("classes").coalesce(tasks).mapInArrow(gather, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n"))
         counts[step % parts] = 0
         for cell, n in summed.collect():
             counts[step % parts, cell] = n
