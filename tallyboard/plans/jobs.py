@@ -65,9 +65,7 @@ def upsert_users(spark, folder, root: str | None = None):
     """Merge the later users extract into users by id; returns the merged table."""
     store = TableStore(spark, _root(spark, "upsert_users", root))
     store.refresh("users", read_table(spark, folder, "users"))
-    batch = read_table(spark, folder, "users_next")
-    for _ in range(2):
-        store.refresh("users", upsert(store.read("users"), batch, "id"))
+    store.refresh("users", upsert(store.read("users"), read_table(spark, folder, "users_next"), "id"))
     return store.read("users")
 
 
@@ -84,8 +82,7 @@ def cascade_delete_seed_users(spark, folder, root: str | None = None):
     for name in SOURCE_TABLES:
         store.refresh(name, read_table(spark, folder, name), allow_empty=True)
     before = {name: store.read(name).count() for name in SOURCE_TABLES}
-    for _ in range(2):
-        cascade_delete(store)
+    cascade_delete(store)
     after = {name: store.read(name).count() for name in SOURCE_TABLES}
     return spark.createDataFrame(
         [(n, before[n], after[n]) for n in SOURCE_TABLES], "table_name string, rows_before bigint, rows_after bigint"
@@ -113,7 +110,7 @@ HISTORY_COLUMNS = staged_columns("stg_users")
 def scd2_users(spark, folder, root: str | None = None):
     """Type-2 user history after the first and the later users extract."""
     store = TableStore(spark, _root(spark, "scd2_users", root))
-    for source in ("users", "users", "users_next", "users_next"):
+    for source in ("users", "users_next"):
         update_history(store, stage(read_table(spark, folder, source), "stg_users", with_load_stamp=False))
     return store.read("users_history")
 
