@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.lookup import join_lookup
+
 
 def unique(df: DataFrame, column: str, count_name: str = "occurrences") -> DataFrame:
     """Non-NULL values of ``column`` seen in more than one row, with their row counts."""
@@ -48,7 +50,7 @@ def relationships(
     """Child rows whose non-NULL ``column`` matches no ``field_name`` of ``parent``."""
     keys = parent.select(F.col(field_name).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     child = df.where(F.col(column).isNotNull())
-    orphans = child.join(keys, child[column] == keys["_parent_key"], "left_anti")
+    orphans = join_lookup(child, keys, column, "_parent_key", "left_anti")
     return orphans.select(*(report or df.columns))
 
 

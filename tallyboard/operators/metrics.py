@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.grains import truncate_to_grain
 from tallyboard.functions.ratios import ratio
+from tallyboard.operators.lookup import join_lookup
 
 
 @dataclass(frozen=True)
@@ -158,8 +159,7 @@ class SemanticLayer:
                 .select(F.col(pk).alias("_entity_key"), F.col(dim).alias(name))
                 .dropDuplicates(["_entity_key"])
             )
-            joined = table.join(lookup, table[fk] == lookup["_entity_key"], "left").drop("_entity_key")
-            return joined, F.col(name)
+            return join_lookup(table, lookup, fk, "_entity_key"), F.col(name)
         raise ValueError(f"{model.name} has no dimension {name!r}")
 
     # -- queries ----------------------------------------------------------

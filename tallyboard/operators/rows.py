@@ -14,6 +14,8 @@ All are built to survive a hot key holding a large share of the rows:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +62,11 @@ def first_event_flag(
     """
     keyed, keys = _plain_keys(df, [group])
     firsts = keyed.where(eligible).groupBy(*keys).agg(F.min_by(F.col(id_column), sort_key(order, _dtypes(df))).alias("_first_id"))
-    is_first = F.coalesce(eligible & (F.col(id_column) == F.col("_first_id")), F.lit(False))
-    return keyed.join(firsts, keys, "left").withColumn(flag, is_first).drop("_first_id", *keys)
+    firsts = firsts.withColumnsRenamed({k: f"_of{k}" for k in keys})
+    # Joined on the id as well, the rows of a hot group spread over all tasks.
+    met = reduce(Column.__and__, [F.col(k) == F.col(f"_of{k}") for k in keys], F.col(id_column) == F.col("_first_id"))
+    is_first = F.coalesce(eligible & F.col("_first_id").isNotNull(), F.lit(False))
+    return keyed.join(firsts, met, "left").select(*df.columns, is_first.alias(flag))
 
 
 def _neighbour(df: DataFrame, key: str, order: list[Term], carry: list[str], prefix: str, segment: Column | None, after: bool):

@@ -4,7 +4,7 @@ Every model is a pure function of DataFrames. Aggregation happens before the
 joins that would otherwise fan rows out, hot keys are handled by aggregates
 with partial aggregation, and the price list (three rows, fixed) is the only
 explicit broadcast; adaptive execution picks the strategy for the other joins
-from measured sizes and splits skewed partitions.
+from measured sizes, and ``join_lookup`` lets it split the rows of a hot board.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.pricing import PAID_PLANS, mrr_amount, plan_rank
+from tallyboard.operators.lookup import join_lookup
 from tallyboard.operators.ordering import asc, desc
 from tallyboard.operators.rows import first_event_flag, latest_per_key, previous_row
 
@@ -63,8 +64,10 @@ def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
     so that checks can find them.
     """
     e = entries.select(*ENTRY_COLUMNS).distinct()
-    managers = boards.select("board_id", "manager_id").where(F.col("board_id").isNotNull()).dropDuplicates(["board_id"])
-    enriched = e.join(managers, "board_id", "left").withColumn(
+    managers = (
+        boards.select(F.col("board_id").alias("_board"), "manager_id").where(F.col("_board").isNotNull()).dropDuplicates(["_board"])
+    )
+    enriched = join_lookup(e, managers, "board_id", "_board").withColumn(
         "is_self_entry",
         F.coalesce(F.col("employee_id") == F.col("manager_id"), F.lit(False)),
     )
