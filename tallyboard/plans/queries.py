@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tallyboard.operators.as_of import as_of
 from tallyboard.operators.ordering import asc
 from tallyboard.operators.rows import numbered
+from tallyboard.operators.tables import snapshot
 from tallyboard.plans import revenue, teams
 from tallyboard.plans.models import subscription_steps
 from tallyboard.session import configure
 from tallyboard.sources.raw import read_table
 from tallyboard.plans.graph import DEFAULT_AS_OF, ModelGraph
 from tallyboard.plans.semantic import TOTAL_METRICS
-from tallyboard.plans.staging import SOURCE_OF
+from tallyboard.plans.staging import SOURCE_OF, stage, staged_columns
 
 RAW_TABLES = tuple(SOURCE_OF.values()) + ("users_next",)
 
@@ -368,6 +369,15 @@ def activation_funnel(spark, folder):
     return teams.activation_funnel(g.dim_managers, g.model("stg_boards"), g.int_entries_enriched)
 
 
+def org_activity_history(spark, folder):
+    """Entries by month and by the organisation and job title their employee had at the time."""
+    history = None
+    for extract in ("users", "users_next"):
+        staged = stage(read_table(spark, folder, extract), "stg_users", with_load_stamp=False)
+        history = snapshot(history, staged, "user_id", "updated_at", staged_columns("stg_users"))
+    return teams.org_activity_history(graph(spark, folder).model("stg_entries"), history)
+
+
 # -- data checks -----------------------------------------------------------------
 def check_unique(spark, folder):
     """Entry ids that occur in more than one staged row."""

@@ -80,6 +80,7 @@ DEPENDS: dict[str, list[str]] = {
     "manager_health_history": ["stg_users", "int_entries_enriched"],
     "manager_metric_trends": ["stg_users", "fct_entries"],
     "activation_funnel": ["dim_managers", "stg_boards", "int_entries_enriched"],
+    "org_activity_history": ["stg_users", "stg_entries"],
     "usage_quota_ledger": ["stg_usage_events", "stg_subscriptions"],
     "check_unique": ["stg_entries"],
     "check_not_null": ["stg_boards"],

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.operators.as_of import as_of
 from tallyboard.operators.medians import exact_median
 from tallyboard.plans.models import recency_band
 from tallyboard.plans.revenue import FIRST_MONTH, LAST_MONTH
@@ -99,3 +100,22 @@ def activation_funnel(managers: DataFrame, boards: DataFrame, enriched: DataFram
         F.count_if("is_paying").alias("paying"),
     )
     return stages.join(exact_median(new, "signup_month", "_days", "median_days_to_activation"), "signup_month", "left")
+
+
+def org_activity_history(entries: DataFrame, history: DataFrame) -> DataFrame:
+    """Entries and their authors by month and the organisation and job title held when each entry was logged.
+
+    ``history`` is the type-2 history of users. An entry older than its
+    employee's first version takes that version; without a history both are
+    NULL, which is a group of its own. Copies of an entry count once.
+    """
+    versions = Window.partitionBy("user_id").orderBy("valid_from", "scd_id")
+    # A missing start sorts before every time, so the first version has always been in force.
+    since = F.when(F.row_number().over(versions) > 1, F.col("valid_from"))
+    held = history.select(F.col("user_id").alias("employee_id"), since.alias("since"), "scd_id", "org_name", "job_title")
+    logged = entries.select("entry_id", "employee_id", "created_at").distinct()
+    return (
+        as_of(logged, held, "employee_id", "created_at", ["since", "scd_id"], ["org_name", "job_title"])
+        .groupBy(F.trunc("created_at", "month").alias("month"), "org_name", "job_title")
+        .agg(F.count("*").alias("entries"), F.count_distinct("employee_id").alias("employees"))
+    )
