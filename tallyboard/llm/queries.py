@@ -43,7 +43,7 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from each document, sources weighted 5, 2, 1 in turn."""
     taken = mix(_table(spark, folder, "documents"), pattern=(5, 2, 1), share=1.5, repeats=2)
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallyboard.llm import mixing
 from tallyboard.llm.hilbert import curve_index
 from tallyboard.llm.mixing import apportion, mix, mixed_documents, targets
 from tallyboard.llm.nearest import hilbert_keys
@@ -142,7 +143,31 @@ def test_more_sources_than_the_driver_takes(spark, share):
     assert len(few) == len(many) == len(rows)
     for i, r in few.items():
         assert many[i].target == pytest.approx(r.target)
-        assert (many[i].source_size, many[i].taken) == (r.source_size, r.taken)
+        assert (many[i].source_size, many[i].taken, many[i].shards) == (r.source_size, r.taken, r.shards)
+
+
+def test_quotas_choose_the_words(spark, texts, monkeypatch):
+    """Every document's words in every shard, laid out one by one; without quotas the mix is empty."""
+    docs, block, shards = table(spark, texts), 8, 3
+    rows = mix(docs, block=block, shards=shards).collect()
+    names = sorted({r.source for r in rows}, key=lambda s: (s is None, s or ""))
+    goal = {r.source: round(r.target) for r in rows}
+    blocks = [-(-goal[s] // block) for s in names]
+    ends = [sum(blocks) * j // shards for j in range(shards + 1)]
+    # Seats one at a time: the highest quotient wins, ties to the earlier source.
+    held, wanted, position = [0] * len(names), Counter(), dict.fromkeys(names, 0)
+    ring = {s: [r.doc_id for r in sorted(rows, key=lambda r: r.start) if r.source == s for _ in range(r.size)] for s in names}
+    for shard in range(shards):
+        for _ in range(ends[shard + 1] - ends[shard]):
+            i = max(range(len(names)), key=lambda i: (blocks[i] / (2 * held[i] + 1), -i))
+            held[i] += 1
+            for _ in range(min(block, goal[names[i]] - position[names[i]])):
+                wanted[ring[names[i]][position[names[i]] % len(ring[names[i]])], shard] += 1
+                position[names[i]] += 1
+    assert {(r.doc_id, g.shard): g.words for r in rows for g in r.shards} == dict(wanted)
+    assert all(r.taken == sum(g.words for g in r.shards) for r in rows)
+    monkeypatch.setattr(mixing, "apportion", lambda weights, seats: [[0] * len(seats) for _ in weights])
+    assert not any(r.taken for r in mix(docs, block=block).collect())
 
 
 @pytest.mark.parametrize("bits", [64, 9])
