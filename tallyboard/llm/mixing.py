@@ -182,7 +182,8 @@ def mix(
     """
     spark = documents.sparkSession
     rows = documents.select(row_key().alias("row"), "source", word_count(F.col("text")).alias("size"))
-    rows = rows.select("row.*", "source", "size")
+    # Sorting reads its input twice; the texts are read only once, for these narrow rows.
+    rows = stored(rows.select("row.*", "source", "size"), "sizes")
     rows = rows.withColumn("_turn", F.xxhash64(F.lit(seed), F.col("doc_id")))
     laid = running_total(rows, "size", ["_turn", "doc_id", "text_sha256"], ["source"], "start")
     totals = laid.groupBy("source").agg(F.sum("size").alias("size"))
