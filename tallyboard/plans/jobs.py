@@ -9,12 +9,14 @@ back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.tables import keys_referencing, keys_where, new_rows, snapshot, upsert, without_keys
 from tallyboard.plans.checks import run_suite, source_freshness
+from tallyboard.plans.deidentify import column_profile, deidentified
 from tallyboard.plans.graph import BUILD_ORDER, KIND_OF, LAYER_OF, ModelGraph
 from tallyboard.plans.staging import LOADED_AT, SOURCE_OF, stage, staged_columns, staging_sql
 from tallyboard.session import configure, run_folder
@@ -120,6 +122,20 @@ def update_history(store: TableStore, staged_users: DataFrame, name: str = "user
     store.refresh(name, nxt, allow_empty=True)
 
 
+def deidentified_copy(spark, folder, root: str | None = None, secret: str | None = None):
+    """Copy the nine sources without personal data; one row per copied column with its counts.
+
+    The same ``secret`` gives the same pseudonyms again; without one, each run
+    draws its own. Spark's plans and event logs hold the secret, so keep those of
+    this job from the people who get the copy.
+    """
+    store = TableStore(spark, _root(spark, "deidentified", root))
+    secret = secret or secrets.token_hex(32)
+    for name in SOURCE_TABLES:
+        store.refresh(name, deidentified(read_table(spark, folder, name), name, secret), allow_empty=True)
+    return column_profile({name: store.read(name) for name in SOURCE_TABLES})
+
+
 # -- landing with reports ------------------------------------------------------
 def _readers(spark, folder):
     return {name: (lambda n=name: read_table(spark, folder, n)) for name in SOURCE_TABLES}
