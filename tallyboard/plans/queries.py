@@ -15,7 +15,7 @@ from tallyboard.operators.as_of import as_of
 from tallyboard.operators.ordering import asc
 from tallyboard.operators.rows import numbered
 from tallyboard.operators.tables import snapshot
-from tallyboard.plans import revenue, teams
+from tallyboard.plans import forecast, revenue, teams
 from tallyboard.plans.models import subscription_steps
 from tallyboard.session import configure
 from tallyboard.sources.raw import read_table
@@ -378,6 +378,12 @@ def org_activity_history(spark, folder):
     return teams.org_activity_history(graph(spark, folder).model("stg_entries"), history)
 
 
+def churn_forecast(spark, folder):
+    """Which managers' teams will fall silent, forecast at the start of each month."""
+    g = graph(spark, folder)
+    return forecast.churn_forecast(g.model("stg_users"), g.model("stg_boards"), g.int_entries_enriched)
+
+
 # -- data checks -----------------------------------------------------------------
 def check_unique(spark, folder):
     """Entry ids that occur in more than one staged row."""
