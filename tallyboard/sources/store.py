@@ -109,6 +109,14 @@ class TableStore:
             return self.spark.read.parquet(self._folder(name, next(iter(state["segments"])))).limit(0)
         return reduce(DataFrame.unionByName, parts)
 
+    def read_since(self, name: str, segments: list[str]) -> DataFrame:
+        """The rows in data folders other than ``segments``, those of an earlier state of the table.
+
+        Merged folders are new as a whole, and rows that were replaced since they came are included.
+        """
+        new = [self._folder(name, s) for s in self.segment_rows(name) if s not in segments]
+        return self.spark.read.parquet(*new) if new else self.read(name).limit(0)
+
     def relation(self, name: str) -> str:
         """SQL for the rows of a fully refreshed table as of its latest commit."""
         return "(" + " UNION ALL ".join(f"SELECT * FROM parquet.`{self._folder(name, s)}`" for s in self.segment_rows(name)) + ")"
