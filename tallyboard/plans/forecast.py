@@ -34,9 +34,9 @@ def team_months(users: DataFrame, boards: DataFrame, enriched: DataFrame, first:
     """Each manager at the first of every month since sign-up, with what was known of the team then.
 
     ``last_entry_at`` and ``year_entries`` (team entries dated in the twelve months
-    before) count only entries that had been logged, on boards that existed. ``heard``
-    tells whether any team entry is dated on that day or the 30 after it, and
-    ``heard_from`` the first of the month from which that was known.
+    before) count only entries that had been logged, on boards that existed.
+    ``heard_from`` is the first of the month from which a team entry dated on that
+    day or the 30 after it was known, NULL if there is none.
 
     Every entry becomes a few marks on months, which add up before they are
     shuffled; entries never meet all months.
@@ -83,7 +83,6 @@ def team_months(users: DataFrame, boards: DataFrame, enriched: DataFrame, first:
             "signup_date",
             F.max("_dated").over(so_far).alias("last_entry_at"),
             F.coalesce(F.sum("_change").over(so_far), F.lit(0)).alias("year_entries"),
-            F.col("heard_from").isNotNull().alias("heard"),
             "heard_from",
         )
         .where("signup_date < month")
@@ -134,5 +133,5 @@ def churn_forecast(
         classed.where(F.col("month") >= F.lit(first))
         .withColumnRenamed("month", "forecast_date")
         .join(shares, ["forecast_date", "_silence", "_volume"])
-        .select("manager_id", "forecast_date", "churn_probability", (~F.col("heard")).alias("churned"))
+        .select("manager_id", "forecast_date", "churn_probability", F.col("heard_from").isNull().alias("churned"))
     )
