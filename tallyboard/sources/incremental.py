@@ -7,8 +7,9 @@ Each table has a loading strategy:
 * ``append``: rows with a new id, however late they arrive;
 * ``full``: everything, for small tables without an update time.
 
-New and changed rows are found on ids and times alone; wide text columns are
-read for those rows only. Every table switches in one commit, so a stopped run can
+New and changed rows are found on ids and times alone. Whole rows, with their wide
+text columns, stay in the task that reads them: only those whose id repeats within
+an extract move between tasks. Every table switches in one commit, so a stopped run can
 be started again and ends in the same tables.
 """
 
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.llm.ordering import stored
 from tallyboard.sources.raw import to_raw
 from tallyboard.sources.store import TableStore
 
@@ -49,21 +51,35 @@ def not_landed(store: TableStore, name: str, batch: DataFrame, key: str, created
     """The rows of ``batch`` that the table lacks, or holds in an older state by ``updated``.
 
     Rows of one key share their creation time, so only stored data of the
-    batch's times is looked at, and of it only the key and the update time.
-    Rows without a key count as landed.
+    batch's times is looked at, and of it only the key and the times. Rows created
+    after all of that are new; the others are looked up by key. Rows without a key
+    count as landed.
     """
     instant = F.unix_micros(F.col(created).cast("timestamp"))
     low, high = batch.agg(F.min(instant), F.max(instant)).first()
     landed = store.read(name, within=None if low is None else (low, high))
     if landed is None:
         return batch.where(F.col(key).isNotNull())
+    latest = landed.agg(F.max(instant)).first()[0]
+    is_new = F.coalesce(instant > F.lit(latest), instant.isNotNull())
     columns = [F.col(key).alias("_key")] + ([F.col(updated).cast("timestamp").alias("_held")] if updated else [])
     held = landed.select(*columns)
     same = F.col(key) == F.col("_key")
     if updated:
         same &= ~F.coalesce(F.col(updated).cast("timestamp") > F.col("_held"), F.lit(False))
-    missing = batch.select(key, *([updated] if updated else [])).join(held, same, "left_anti").select(key).distinct()
-    return batch.join(missing, key, "left_semi").select(*batch.columns)
+    earlier = batch.where(~is_new)
+    missing = earlier.select(key, *([updated] if updated else [])).join(held, same, "left_anti").select(key).distinct()
+    # Once stored, their size is known, and Spark takes few keys to the rows instead of all rows to the keys.
+    found = earlier.join(stored(missing, "missing-keys"), key, "left_semi").select(*batch.columns)
+    return batch.where(is_new & F.col(key).isNotNull()).unionByName(found)
+
+
+def without_copies(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``rows.distinct()`` for rows taken from ``batch``, moving only those whose key repeats there."""
+    digest = F.xxhash64(key)
+    repeated = stored(batch.groupBy(digest.alias("_digest")).count().where("count > 1").select("_digest"), "repeated-keys")
+    met = digest == F.col("_digest")
+    return rows.join(repeated, met, "left_anti").unionByName(rows.join(repeated, met, "left_semi").distinct())
 
 
 def refresh_table(store: TableStore, name: str, source: DataFrame, loading: Loading) -> int:
@@ -71,7 +87,7 @@ def refresh_table(store: TableStore, name: str, source: DataFrame, loading: Load
     raw = to_raw(source)
     if loading.strategy == "full":
         return store.refresh(name, raw.distinct()).rows
-    changed = not_landed(store, name, raw, "id", loading.created, loading.updated).distinct()
+    changed = without_copies(not_landed(store, name, raw, "id", loading.created, loading.updated), raw, "id")
     if loading.strategy == "append":
         return store.append(name, changed, track=loading.created).rows
     return store.replace_rows(name, changed, "id", track=loading.created).rows

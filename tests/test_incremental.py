@@ -39,6 +39,19 @@ def test_only_new_and_later_rows_are_written(spark):
     assert refresh_table(store, "t", second, INCREMENTAL) == 0
 
 
+def test_whole_rows_stay_in_the_task_that_reads_them(spark):
+    """Each data file then holds the rows of one part of the extract, also when some of its rows have landed before."""
+    store = store_of(spark)
+    for n in (400, 800):
+        number = F.col("id")
+        created = F.timestamp_seconds(number).cast("string")
+        batch = spark.range(n, numPartitions=n // 100).select(number.cast("string"), created.alias("created"), created.alias("updated"), F.lit("1").alias("v"))
+        assert refresh_table(store, "t", batch, INCREMENTAL) == 400
+        number = F.col("id").cast("int")
+        files = store.read("t").groupBy(F.input_file_name()).agg(F.min(number), F.max(number), F.count("*")).collect()
+        assert sorted(tuple(f)[1:] for f in files) == [(i, i + 99, 100) for i in range(0, n, 100)]
+
+
 def test_many_replacements_gather_into_one_folder(spark):
     store = store_of(spark)
     for n in range(1, 13):
